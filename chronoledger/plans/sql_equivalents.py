@@ -238,3 +238,218 @@ FCT_USAGE_EVENTS_SQL = fct_usage_events_sql()
 
 REVENUE_BY_PLAN_AT_PURCHASE_SQL = f"""SELECT plan_at_purchase, count(*) AS n, CAST(sum(amount) AS DECIMAL(20,2)) AS rev
 FROM ({FCT_PURCHASES_SQL}) GROUP BY plan_at_purchase"""
+
+STG_CUSTOMERS_SQL = f"""SELECT customer_id, lower({_trim('email')}) AS email, {_trim('full_name')} AS full_name,
+  lower({_trim('plan')}) AS plan, plan_price, lower({_trim('status')}) AS status, signup_date, updated_at,
+  CAST({_case(f"lower({_trim('plan')})", PLAN_RANK, -1)} AS INTEGER) AS plan_rank,
+  {_days('signup_date', AS_OF)} AS days_since_signup
+FROM ({MERGE_CUSTOMERS_SQL}) WHERE _is_deleted = false"""
+
+STG_PURCHASES_SQL = f"""SELECT purchase_id, customer_id, {_trim('product_name')} AS product_name, amount, purchase_date, created_at,
+  CAST(date_trunc('month', purchase_date) AS DATE) AS purchase_month, CAST(year(purchase_date) AS INTEGER) AS purchase_year
+FROM ({MERGE_PURCHASES_SQL})"""
+
+STG_SUBSCRIPTIONS_SQL = f"""SELECT subscription_id, customer_id, lower({_trim('plan_type')}) AS plan_type, plan_price,
+  lower({_trim('status')}) AS status, start_date, end_date, created_at, updated_at,
+  CAST({_case(f"lower({_trim('plan_type')})", PLAN_RANK, -1)} AS INTEGER) AS plan_rank, end_date IS NULL AS is_active
+FROM ({MERGE_SUBSCRIPTIONS_SQL}) WHERE _is_deleted = false"""
+
+STG_BILLING_INVOICES_SQL = f"""SELECT invoice_id, customer_id, amount, upper({_trim('currency')}) AS currency,
+  lower({_trim('status')}) AS status, due_date, paid_at, created_at, updated_at, paid_at IS NOT NULL AS is_paid,
+  {_days('due_date', f'coalesce(CAST(paid_at AS DATE), {AS_OF})')} AS days_to_pay
+FROM ({MERGE_BILLING_INVOICES_SQL})"""
+
+STG_PAYMENT_METHODS_SQL = f"""SELECT payment_method_id, customer_id, lower({_trim('type')}) AS type,
+  lower({_trim('provider')}) AS provider, last_four, exp_month, exp_year, is_default,
+  coalesce(is_default, false) AS is_default_method,
+  CASE WHEN exp_year IS NULL OR exp_month IS NULL THEN NULL
+       ELSE CAST(make_date(exp_year, 1, 1) + to_months(exp_month - 1) AS DATE) END AS expiration_date,
+  coalesce(CAST(make_date(exp_year, 1, 1) + to_months(exp_month - 1) AS DATE) >= {AS_OF}, false) AS is_valid
+FROM ({MERGE_PAYMENT_METHODS_SQL})"""
+
+STG_USAGE_EVENTS_SQL = f"""SELECT event_id, customer_id, lower({_trim('event_type')}) AS event_type, quantity, recorded_at, created_at,
+  CAST(CAST(recorded_at AS DATE) AS TIMESTAMP) AS event_date,
+  CAST(date_trunc('month', CAST(recorded_at AS DATE)) AS TIMESTAMP) AS event_month,
+  {_case(f"lower({_trim('event_type')})", EVENT_CATEGORY, 'other')} AS event_category
+FROM ({MERGE_USAGE_EVENTS_SQL})"""
+
+STG_SUPPORT_TICKETS_SQL = f"""SELECT ticket_id, customer_id, {_trim('subject')} AS subject, {_trim('description')} AS description,
+  lower({_trim('priority')}) AS priority, lower({_trim('status')}) AS status, created_at, updated_at,
+  CAST({_case(f"lower({_trim('priority')})", PRIORITY_RANK, 99)} AS INTEGER) AS priority_rank,
+  {_days('created_at', AS_OF)} AS ticket_age_days,
+  coalesce(lower({_trim('status')}) IN ('resolved', 'closed'), false) AS is_resolved
+FROM ({MERGE_SUPPORT_TICKETS_SQL})"""
+
+PLAN_DISTRIBUTION_SQL = f"SELECT plan, count(*) AS n FROM ({DIM_CUSTOMER_SQL}) WHERE valid_to IS NULL GROUP BY plan"
+
+SUBSCRIPTION_STATUS_COUNTS_SQL = f"SELECT status, count(*) AS n FROM ({DIM_SUBSCRIPTION_SQL}) WHERE valid_to IS NULL GROUP BY status"
+
+ACTIVE_SUBSCRIPTIONS_BY_PLAN_SQL = f"""SELECT plan_type, count(*) AS n FROM ({DIM_SUBSCRIPTION_SQL})
+WHERE valid_to IS NULL AND status = 'active' GROUP BY plan_type"""
+
+MONTHLY_COLLECTED_REVENUE_SQL = f"""SELECT CAST(date_trunc('month', due_date) AS DATE) AS month, CAST(sum(collected_revenue) AS DECIMAL(20,2)) AS rev
+FROM ({FCT_BILLING_INVOICES_SQL}) WHERE payment_status = 'paid' GROUP BY 1"""
+
+INVOICE_STATUS_SUMMARY_SQL = f"""SELECT payment_status, count(*) AS n, CAST(sum(amount) AS DECIMAL(20,2)) AS total
+FROM ({FCT_BILLING_INVOICES_SQL}) GROUP BY payment_status"""
+
+USAGE_BY_EVENT_TYPE_SQL = f"""SELECT event_type, event_category, CAST(sum(quantity) AS DECIMAL(22,2)) AS total, count(*) AS n
+FROM ({FCT_USAGE_EVENTS_SQL}) GROUP BY event_type, event_category"""
+
+USAGE_BY_CATEGORY_SQL = f"""SELECT event_category, CAST(sum(quantity) AS DECIMAL(22,2)) AS total, count(*) AS n
+FROM ({FCT_USAGE_EVENTS_SQL}) GROUP BY event_category"""
+
+USAGE_BY_CUSTOMER_SQL = f"""SELECT customer_name, event_category, CAST(sum(quantity) AS DECIMAL(22,2)) AS total
+FROM ({FCT_USAGE_EVENTS_SQL}) GROUP BY customer_name, event_category"""
+
+USAGE_BY_CUSTOMER_ID_SQL = f"""WITH f AS ({FCT_USAGE_EVENTS_SQL}),
+cur AS (SELECT customer_id, full_name FROM ({DIM_CUSTOMER_SQL}) WHERE valid_to IS NULL)
+SELECT a.customer_id, cur.full_name AS customer_name, a.event_category, a.total
+FROM (SELECT customer_id, event_category, CAST(sum(quantity) AS DECIMAL(22,2)) AS total FROM f GROUP BY 1, 2) a
+LEFT JOIN cur ON cur.customer_id = a.customer_id"""
+
+MONTHLY_REVENUE_BY_PLAN_SQL = f"""SELECT plan, count(DISTINCT customer_id) AS n, CAST(sum(plan_price) AS DECIMAL(20,2)) AS rev
+FROM ({DIM_CUSTOMER_SQL}) WHERE valid_to IS NULL GROUP BY plan"""
+
+CUSTOMER_VERSION_STATS_SQL = f"""SELECT customer_id, full_name, count(*) AS n, min(valid_from) AS first_seen, max(valid_from) AS last_changed
+FROM ({DIM_CUSTOMER_SQL}) GROUP BY customer_id, full_name"""
+
+CUSTOMER_DIRECTORY_SQL = f"SELECT DISTINCT customer_id, full_name FROM ({DIM_CUSTOMER_SQL})"
+
+PURCHASE_PLAN_COMPARISON_SQL = f"""WITH f AS ({FCT_PURCHASES_SQL}),
+cur AS (SELECT customer_id, plan FROM ({DIM_CUSTOMER_SQL}) WHERE valid_to IS NULL)
+SELECT f.purchase_id, f.customer_name, f.product_name, f.purchase_date, f.amount, f.plan_at_purchase,
+  cur.plan AS current_plan,
+  CASE WHEN f.plan_at_purchase IS NOT DISTINCT FROM cur.plan THEN 'SAME' ELSE 'DIFFERENT' END AS match_status
+FROM f JOIN cur ON cur.customer_id = f.customer_id"""
+
+PURCHASE_PLAN_DRIFT_SQL = f"""SELECT purchase_id, customer_name, purchase_date, amount, plan_at_purchase, current_plan, match_status
+FROM ({PURCHASE_PLAN_COMPARISON_SQL}) WHERE plan_at_purchase <> current_plan"""
+
+SUBSCRIPTION_ROSTER_SQL = f"""WITH s AS ({DIM_SUBSCRIPTION_SQL}),
+cur AS (SELECT customer_id, full_name FROM ({DIM_CUSTOMER_SQL}) WHERE valid_to IS NULL)
+SELECT s.subscription_id, s.customer_id, cur.full_name, s.plan_type, s.plan_price, s.status, s.start_date, s.end_date, s.is_active
+FROM s JOIN cur ON cur.customer_id = s.customer_id WHERE s.valid_to IS NULL"""
+
+CUSTOMER_HISTORY_SQL = f"""SELECT customer_id, full_name, plan, plan_price, status, valid_from, valid_to, days_on_plan, is_current
+FROM ({DIM_CUSTOMER_SQL}) WHERE customer_id = 'CUST_000000001'"""
+
+CUSTOMER_PLAN_TIMELINE_SQL = f"""SELECT plan, valid_from AS span_start, coalesce(valid_to, {RUN_TS}) AS span_end
+FROM ({DIM_CUSTOMER_SQL}) WHERE customer_id = 'CUST_000000001'"""
+
+INVOICE_LEDGER_SQL = f"""SELECT invoice_id, customer_name, amount, currency, payment_status, due_date, paid_at, is_paid, days_to_pay
+FROM ({FCT_BILLING_INVOICES_SQL}) ORDER BY due_date DESC NULLS LAST, invoice_id"""
+
+OVERVIEW_COUNTS_SQL = f"""SELECT 'Raw Customers' AS label, count(*) AS n FROM raw_customers
+UNION ALL SELECT 'Staging Customers', count(*) FROM ({MERGE_CUSTOMERS_SQL})
+UNION ALL SELECT 'SCD2 Versions', count(*) FROM ({SNAPSHOT_CUSTOMERS_SQL})
+UNION ALL SELECT 'Purchases', count(*) FROM ({FCT_PURCHASES_SQL})
+UNION ALL SELECT 'Subscriptions', count(*) FROM ({MERGE_SUBSCRIPTIONS_SQL})
+UNION ALL SELECT 'Invoices', count(*) FROM ({MERGE_BILLING_INVOICES_SQL})
+UNION ALL SELECT 'Usage Events', count(*) FROM ({MERGE_USAGE_EVENTS_SQL})
+UNION ALL SELECT 'Support Tickets', count(*) FROM ({MERGE_SUPPORT_TICKETS_SQL})"""
+
+LAYER_ROW_COUNTS_SQL = f"""SELECT 'RAW.CUSTOMERS' AS layer, count(*) AS n FROM raw_customers
+UNION ALL SELECT 'STAGING.CUSTOMERS', count(*) FROM ({MERGE_CUSTOMERS_SQL})
+UNION ALL SELECT 'SNAPSHOTS.DIM_CUSTOMER_SNAPSHOT', count(*) FROM ({SNAPSHOT_CUSTOMERS_SQL})
+UNION ALL SELECT 'MARTS.DIM_CUSTOMER', count(*) FROM ({DIM_CUSTOMER_SQL})
+UNION ALL SELECT 'MARTS.FCT_PURCHASES', count(*) FROM ({FCT_PURCHASES_SQL})
+UNION ALL SELECT 'MARTS.FCT_BILLING_INVOICES', count(*) FROM ({FCT_BILLING_INVOICES_SQL})
+UNION ALL SELECT 'MARTS.FCT_USAGE_EVENTS', count(*) FROM ({FCT_USAGE_EVENTS_SQL})"""
+
+CHECK_SCD2_OVERLAP_SQL = f"""WITH d AS ({DIM_CUSTOMER_SQL})
+SELECT a.customer_id, a.valid_from, a.valid_to
+FROM d a JOIN d b ON a.customer_id = b.customer_id AND a.customer_sk <> b.customer_sk
+  AND a.valid_from < coalesce(b.valid_to, TIMESTAMP '9999-12-31 00:00:00')
+  AND b.valid_from < coalesce(a.valid_to, TIMESTAMP '9999-12-31 00:00:00')"""
+
+CLOSE_REMOVED_VERSIONS_SQL = SNAPSHOT_CUSTOMERS_SQL
+
+
+def _models_cte() -> str:
+    return f"""stg_customers AS ({STG_CUSTOMERS_SQL}),
+stg_subscriptions AS ({STG_SUBSCRIPTIONS_SQL}),
+stg_purchases AS ({STG_PURCHASES_SQL}),
+stg_billing_invoices AS ({STG_BILLING_INVOICES_SQL}),
+stg_payment_methods AS ({STG_PAYMENT_METHODS_SQL}),
+stg_usage_events AS ({STG_USAGE_EVENTS_SQL}),
+stg_support_tickets AS ({STG_SUPPORT_TICKETS_SQL}),
+dim_customer AS ({DIM_CUSTOMER_SQL}),
+dim_subscription AS ({DIM_SUBSCRIPTION_SQL}),
+dim_support_ticket AS ({DIM_SUPPORT_TICKET_SQL}),
+fct_purchases AS ({FCT_PURCHASES_SQL}),
+fct_billing_invoices AS ({FCT_BILLING_INVOICES_SQL}),
+fct_usage_events AS ({FCT_USAGE_EVENTS_SQL})"""
+
+
+_KEYS = [
+    ("stg_customers", "customer_id"), ("stg_subscriptions", "subscription_id"), ("stg_purchases", "purchase_id"),
+    ("stg_billing_invoices", "invoice_id"), ("stg_payment_methods", "payment_method_id"), ("stg_usage_events", "event_id"),
+    ("stg_support_tickets", "ticket_id"), ("dim_customer", "customer_sk"), ("dim_subscription", "subscription_sk"),
+    ("dim_support_ticket", "ticket_sk"), ("fct_purchases", "purchase_id"), ("fct_billing_invoices", "invoice_id"),
+    ("fct_usage_events", "event_id"),
+]
+_NOT_NULL = _KEYS + [("stg_purchases", "amount"), ("dim_customer", "customer_id")]
+_ACCEPTED = [
+    ("stg_customers", "plan", "'free','basic','premium','enterprise'"),
+    ("stg_customers", "status", "'active','cancelled','suspended'"),
+    ("stg_subscriptions", "plan_type", "'free','basic','premium','enterprise'"),
+    ("stg_subscriptions", "status", "'active','cancelled','expired'"),
+    ("stg_billing_invoices", "status", "'pending','paid','overdue','refunded'"),
+    ("stg_payment_methods", "type", "'credit_card','paypal','bank_transfer'"),
+    ("stg_support_tickets", "priority", "'low','medium','high','critical'"),
+    ("stg_support_tickets", "status", "'open','in_progress','resolved','closed'"),
+    ("dim_customer", "plan", "'free','basic','premium','enterprise'"),
+    ("dim_subscription", "plan_type", "'free','basic','premium','enterprise'"),
+    ("dim_support_ticket", "priority", "'low','medium','high','critical'"),
+    ("dim_support_ticket", "status", "'open','in_progress','resolved','closed'"),
+    ("fct_billing_invoices", "payment_status", "'pending','paid','overdue','refunded'"),
+]
+_RELATIONSHIPS = ["dim_subscription", "dim_support_ticket", "fct_purchases", "fct_billing_invoices"]
+
+CHECK_UNIQUE_SQL = f"WITH {_models_cte()}\n" + "\nUNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n FROM {m} "
+    f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for m, c in _KEYS
+)
+
+CHECK_NOT_NULL_SQL = f"WITH {_models_cte()}\nSELECT * FROM (" + "\nUNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, count(*) AS n FROM {m} WHERE {c} IS NULL" for m, c in _NOT_NULL
+) + ") WHERE n > 0"
+
+CHECK_ACCEPTED_VALUES_SQL = f"WITH {_models_cte()}\n" + "\nUNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n FROM {m} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({vals}) GROUP BY {c}"
+    for m, c, vals in _ACCEPTED
+)
+
+CHECK_RELATIONSHIPS_SQL = f"WITH {_models_cte()}\n" + "\nUNION ALL ".join(
+    f"SELECT '{m}' AS model, 'customer_id' AS column_name, customer_id AS value, count(*) AS n FROM {m} c "
+    f"WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_customer p WHERE p.customer_id = c.customer_id) "
+    f"GROUP BY customer_id"
+    for m in _RELATIONSHIPS
+)
+
+CHECK_SUITE_SQL = f"""WITH {_models_cte()},
+u AS ({"UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, 'unique' AS check_name, "
+    f"(SELECT count(*) FROM (SELECT {c} FROM {m} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)) AS failures "
+    for m, c in _KEYS
+)}),
+nn AS ({"UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, 'not_null' AS check_name, (SELECT count(*) FROM {m} WHERE {c} IS NULL) AS failures "
+    for m, c in _NOT_NULL
+)}),
+av AS ({"UNION ALL ".join(
+    f"SELECT '{m}' AS model, '{c}' AS column_name, 'accepted_values' AS check_name, "
+    f"(SELECT count(DISTINCT {c}) FROM {m} WHERE {c} IS NOT NULL AND {c} NOT IN ({vals})) AS failures "
+    for m, c, vals in _ACCEPTED
+)}),
+rel AS ({"UNION ALL ".join(
+    f"SELECT '{m}' AS model, 'customer_id' AS column_name, 'relationships' AS check_name, "
+    f"(SELECT count(*) FROM {m} c WHERE customer_id IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM dim_customer p WHERE p.customer_id = c.customer_id)) AS failures "
+    for m in _RELATIONSHIPS
+)})
+SELECT model, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM (SELECT * FROM u UNION ALL SELECT * FROM nn UNION ALL SELECT * FROM av UNION ALL SELECT * FROM rel)"""
