@@ -453,3 +453,37 @@ rel AS ({"UNION ALL ".join(
 )})
 SELECT model, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
 FROM (SELECT * FROM u UNION ALL SELECT * FROM nn UNION ALL SELECT * FROM av UNION ALL SELECT * FROM rel)"""
+
+
+def _state_sql(spec: TableSpec) -> str:
+    return upsert_state_sql(spec) if spec.is_upsert else insert_state_sql(spec)
+
+
+def _taken_sql(spec: TableSpec) -> str:
+    cols = ", ".join(spec.column_names)
+    return f"""SELECT DISTINCT {cols} FROM ({_state_sql(spec)}) s
+WHERE s.{spec.cursor} > (SELECT CAST(watermark AS TIMESTAMP) FROM extract_marks WHERE table_name = '{spec.name}')"""
+
+
+_ALL = [CUSTOMERS, PURCHASES, SUBSCRIPTIONS, BILLING_INVOICES, PAYMENT_METHODS, USAGE_EVENTS, SUPPORT_TICKETS]
+
+EXTRACT_CHANGES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, {s.key} AS key, {s.cursor} AS cursor, '{s.change_type}' AS change_type "
+    f"FROM ({_taken_sql(s)})"
+    for s in _ALL
+)
+
+_TAKEN_COUNTS = "\nUNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, count(*) AS n_rows, max({s.cursor}) AS max_cursor FROM ({_taken_sql(s)})"
+    for s in _ALL
+)
+
+ADVANCE_MARKS_SQL = f"""WITH c AS ({_TAKEN_COUNTS})
+SELECT m.table_name, CASE WHEN coalesce(c.n_rows, 0) > 0 THEN '2025-01-01 02:00:00' ELSE m.watermark END AS watermark,
+  CAST(coalesce(c.n_rows, 0) AS BIGINT) AS n_rows, coalesce(c.n_rows, 0) > 0 AS changed
+FROM extract_marks m LEFT JOIN c ON c.table_name = m.table_name"""
+
+ADVANCE_MARKS_MAX_CURSOR_SQL = f"""WITH c AS ({_TAKEN_COUNTS})
+SELECT m.table_name, CASE WHEN coalesce(c.n_rows, 0) > 0 THEN strftime(c.max_cursor, '%Y-%m-%d %H:%M:%S') ELSE m.watermark END AS watermark,
+  CAST(coalesce(c.n_rows, 0) AS BIGINT) AS n_rows, coalesce(c.n_rows, 0) > 0 AS changed
+FROM extract_marks m LEFT JOIN c ON c.table_name = m.table_name"""
