@@ -121,3 +121,31 @@ def test_days_on_plan_and_estimated_revenue(spark):
     assert str(dim["basic"].estimated_revenue_this_period) == "870.00"
     assert dim["basic"].plan_tier == "Growth" and dim["basic"].plan_rank == 1
     assert batch_ts(1) < batch_ts(2)
+
+
+_ranges = st.lists(
+    st.tuples(st.sampled_from(["C1", "C2"]), st.integers(0, 8), st.one_of(st.none(), st.integers(1, 9))),
+    min_size=1,
+    max_size=9,
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(_ranges)
+def test_overlap_check_equals_brute_force(spark, ranges):
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i, (c, f, length) in enumerate(ranges):
+        to = None if length is None else base + dt.timedelta(days=f + length)
+        rows.append((c, f"sk{i}", base + dt.timedelta(days=f), to))
+    dim = spark.createDataFrame(rows, "customer_id string, customer_sk string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    end = dt.datetime(9999, 12, 31)
+    pairs = [
+        (a[0], a[2], a[3])
+        for a in rows
+        for b in rows
+        if a[0] == b[0] and a[1] != b[1] and a[2] < (b[3] or end) and b[2] < (a[3] or end)
+    ]
+    expected = sorted(pairs, key=str)
+    got = sorted((tuple(r) for r in check_scd2_overlap(dim, "customer_id", "customer_sk").collect()), key=str)
+    assert got == expected
