@@ -44,6 +44,22 @@ def typed_changes(log: DataFrame, spec: TableSpec, batch_col: str = BATCH) -> Da
     return log.select(*cols, F.col(CHANGE_TYPE), F.col(batch_col).alias(BATCH))
 
 
+def safe_cast(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """RAW text to typed columns; unparseable dates and times become NULL and the row stays."""
+    others = [c for c in raw.columns if c not in spec.column_names]
+    return raw.select(*[typed_value(c).alias(c.name) for c in spec.columns], *others)
+
+
+def conform_schema(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Current-state columns in declared order and type; omitted audit columns take their default."""
+    cols = [F.col(c.name).cast(c.typed) if c.name in df.columns else F.lit(None).cast(c.typed).alias(c.name) for c in spec.columns]
+    dw = F.col(DW_UPDATED_AT) if DW_UPDATED_AT in df.columns else F.lit(None).cast("timestamp_ntz")
+    extras = [
+        (F.col(n) if n in df.columns else F.expr(d)).cast(t).alias(n) for n, t, d in spec.state_extras
+    ]
+    return df.select(*cols, dw.cast("timestamp_ntz").alias(DW_UPDATED_AT), *extras)
+
+
 def _tie_break_struct(spec: TableSpec) -> Column:
     """Ordering of competing changes of one key in one batch.
 

@@ -252,3 +252,8 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
         ],
         label_col="layer",
     ).orderBy("layer")
+
+
+def customer_plan_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every plan change of every customer, with its direction, from the customer history."""
+    return reports.customer_plan_changes(_wh(spark, root).dim_customer)

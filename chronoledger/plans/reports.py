@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoledger.operators.history import VALID_FROM, VALID_TO, current_versions
@@ -190,3 +190,30 @@ def invoice_ledger(fct: DataFrame) -> DataFrame:
         "is_paid",
         "days_to_pay",
     ).orderBy(F.col("due_date").desc_nulls_last(), F.col("invoice_id").asc())
+
+
+def customer_plan_changes(dim_customer: DataFrame) -> DataFrame:
+    """One row per plan change between consecutive versions of a customer.
+
+    ``customer_id, changed_at`` (the new version's start), ``old_plan``,
+    ``new_plan`` and ``direction``: upgrade or downgrade by plan rank, lateral
+    when the ranks are equal (such as between two unknown plans).  The window
+    runs over a customer's versions only, at most one per load batch.
+    """
+    w = Window.partitionBy("customer_id").orderBy(VALID_FROM)
+    seq = dim_customer.select(
+        "customer_id",
+        F.col(VALID_FROM).alias("changed_at"),
+        F.lag("plan").over(w).alias("old_plan"),
+        F.col("plan").alias("new_plan"),
+        F.lag("plan_rank").over(w).alias("_old_rank"),
+        F.col("plan_rank").alias("_new_rank"),
+        (F.row_number().over(w) > 1).alias("_has_previous"),
+    )
+    changed = seq.where(F.col("_has_previous") & ~F.col("old_plan").eqNullSafe(F.col("new_plan")))
+    direction = (
+        F.when(F.col("_new_rank") > F.col("_old_rank"), F.lit("upgrade"))
+        .when(F.col("_new_rank") < F.col("_old_rank"), F.lit("downgrade"))
+        .otherwise(F.lit("lateral"))
+    )
+    return changed.select("customer_id", "changed_at", "old_plan", "new_plan", direction.alias("direction"))

@@ -487,3 +487,13 @@ ADVANCE_MARKS_MAX_CURSOR_SQL = f"""WITH c AS ({_TAKEN_COUNTS})
 SELECT m.table_name, CASE WHEN coalesce(c.n_rows, 0) > 0 THEN strftime(c.max_cursor, '%Y-%m-%d %H:%M:%S') ELSE m.watermark END AS watermark,
   CAST(coalesce(c.n_rows, 0) AS BIGINT) AS n_rows, coalesce(c.n_rows, 0) > 0 AS changed
 FROM extract_marks m LEFT JOIN c ON c.table_name = m.table_name"""
+
+CUSTOMER_PLAN_CHANGES_SQL = f"""WITH s AS (
+  SELECT customer_id, valid_from AS changed_at,
+    lag(plan) OVER (PARTITION BY customer_id ORDER BY valid_from) AS old_plan, plan AS new_plan,
+    lag(plan_rank) OVER (PARTITION BY customer_id ORDER BY valid_from) AS old_rank, plan_rank AS new_rank,
+    row_number() OVER (PARTITION BY customer_id ORDER BY valid_from) AS rn
+  FROM ({DIM_CUSTOMER_SQL}))
+SELECT customer_id, changed_at, old_plan, new_plan,
+  CASE WHEN new_rank > old_rank THEN 'upgrade' WHEN new_rank < old_rank THEN 'downgrade' ELSE 'lateral' END AS direction
+FROM s WHERE rn > 1 AND old_plan IS DISTINCT FROM new_plan"""
