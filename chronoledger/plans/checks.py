@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoledger.operators.quality import check_scd2_overlap, column_value_counts
@@ -92,45 +92,40 @@ class CheckSuite:
     def parents(self) -> DataFrame:
         return self.models[PARENT_MODEL].select(F.col(PARENT_COLUMN).cast("string").alias("value")).distinct()
 
+    @property
+    def profiles(self) -> DataFrame:
+        """Every profiled column of every model in one relation: ``model, column_name, value, n``."""
+        if "_all" not in self._profiles:
+            parts = [self.profile(mc).select(_lit_model(mc), "column_name", "value", "n") for mc in self.declared]
+            self._profiles["_all"] = reduce(DataFrame.unionByName, parts)
+        return self._profiles["_all"]
+
+    @staticmethod
+    def _is(pairs) -> Column:
+        """The profile rows of the given (model, column) pairs."""
+        conds = [(F.col("model") == F.lit(m)) & (F.col("column_name") == F.lit(c)) for m, c in pairs]
+        return reduce(lambda x, y: x | y, conds) if conds else F.lit(False)
+
     def unique(self) -> DataFrame:
-        parts = [
-            self.profile(mc)
-            .where((F.col("column_name") == mc.key) & F.col("value").isNotNull() & (F.col("n") > 1))
-            .select(_lit_model(mc), "column_name", "value", "n")
-            for mc in self.declared
-        ]
-        return reduce(DataFrame.unionByName, parts)
+        keys = [(mc.model, mc.key) for mc in self.declared]
+        return self.profiles.where(self._is(keys) & F.col("value").isNotNull() & (F.col("n") > 1))
 
     def not_null(self) -> DataFrame:
-        parts = [
-            self.profile(mc)
-            .where(F.col("column_name").isin(*mc.not_null_columns) & F.col("value").isNull())
-            .select(_lit_model(mc), "column_name", "n")
-            for mc in self.declared
-        ]
-        return reduce(DataFrame.unionByName, parts)
+        cols = [(mc.model, c) for mc in self.declared for c in mc.not_null_columns]
+        return self.profiles.where(self._is(cols) & F.col("value").isNull()).select("model", "column_name", "n")
 
     def accepted_values(self) -> DataFrame:
-        parts = []
-        for mc in self.declared:
-            for col, values in mc.accepted.items():
-                parts.append(
-                    self.profile(mc)
-                    .where((F.col("column_name") == col) & F.col("value").isNotNull() & ~F.col("value").isin(*values))
-                    .select(_lit_model(mc), "column_name", "value", "n")
-                )
-        return reduce(DataFrame.unionByName, parts)
+        conds = [
+            self._is([(mc.model, col)]) & ~F.col("value").isin(*values)
+            for mc in self.declared
+            for col, values in mc.accepted.items()
+        ]
+        outside = reduce(lambda x, y: x | y, conds)
+        return self.profiles.where(F.col("value").isNotNull() & outside)
 
     def relationships(self) -> DataFrame:
-        parts = []
-        for mc in self.declared:
-            for col in mc.relationships:
-                parts.append(
-                    self.profile(mc)
-                    .where((F.col("column_name") == col) & F.col("value").isNotNull())
-                    .select(_lit_model(mc), "column_name", "value", "n")
-                )
-        children = reduce(DataFrame.unionByName, parts)
+        cols = [(mc.model, c) for mc in self.declared for c in mc.relationships]
+        children = self.profiles.where(self._is(cols) & F.col("value").isNotNull())
         return children.join(self.parents(), "value", "left_anti").select("model", "column_name", "value", "n")
 
     def suite(self) -> DataFrame:
