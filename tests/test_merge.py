@@ -142,3 +142,15 @@ def test_insert_only_keeps_first_batch_with_repeats(spark):
     assert len(merge_insert_only(None, log, USAGE_EVENTS, dedupe=True).collect()) == 2
     existing = merge_insert_only(None, log.where("_loaded_at = '2024-01-01 02:00:00'"), USAGE_EVENTS)
     assert [r.event_id for r in merge_insert_only(existing, log, USAGE_EVENTS).collect()] == ["E2"]
+
+
+def test_safe_cast_and_conform_schema(spark):
+    from chronoledger.operators.merge import conform_schema, safe_cast
+
+    log = customer_log(spark, [customer("C1", "2024-01-01 00:00:00", signup="2024-13-01")])
+    typed = safe_cast(log, SPEC).collect()[0]
+    assert typed.signup_date is None and typed.updated_at == dt.datetime(2024, 1, 1)
+    conformed = conform_schema(safe_cast(log, SPEC).drop("email"), SPEC)
+    assert conformed.columns == SPEC.state_columns
+    row = conformed.collect()[0]
+    assert row.email is None and row._is_deleted is False and row._deleted_at is None
