@@ -33,10 +33,10 @@ from chronoledger.llm.common import id_remainder, stored
 from chronoledger.llm.textblocks import WHITE_SPACE, text_groups, word_hashes
 from chronoledger.sources.tables import read_table
 
-DEPTH = 5
-MAX_CONTEXTS = 8_192
-SAMPLE_DOCS = 2_000
-SAMPLE_BYTES = 8_000_000
+DEPTH = 6
+MAX_CONTEXTS = 16_384
+SAMPLE_DOCS = 4_000
+SAMPLE_BYTES = 16_000_000
 EXCHANGE_CHARS = 24_000_000
 SCORE_SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"

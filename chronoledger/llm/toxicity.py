@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoledger.llm.common import id_remainder
+from chronoledger.llm.textblocks import keep_rows
 from chronoledger.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -239,6 +240,13 @@ def toxicity_scores(docs: DataFrame, index: ExampleIndex, folds: int = 5) -> Dat
     return rows.mapInArrow(score, SCORE_SCHEMA)
 
 
+def without_toxic(docs: DataFrame, index: ExampleIndex) -> DataFrame:
+    """The rows of ``docs`` with a score below one half, all columns unchanged."""
+    column = docs.columns.index("text")
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+    return keep_rows(docs, lambda batch: np.array([shared.value.score(t.as_py())[0] < 0.5 for t in batch.column(column)], dtype=bool))
+
+
 def fit_examples(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, folds: int = 5) -> ExampleIndex:
     """An index over labelled documents outside fold 0, which stays unseen for measuring accuracy."""
     learn = labels.where(id_remainder("doc_id", folds) != 0)
