@@ -2,14 +2,18 @@
 
 A byte is removed when it lies in a string of ``LENGTH`` bytes that also starts
 in a document with a smaller id.  Sorting every suffix of a corpus would move
-dozens of bytes for each byte of text.  Two things avoid that:
+dozens of bytes for each byte of text.  Three things avoid that:
 
 * Suffixes are sampled by content.  Every window of ``LENGTH`` bytes has an
   anchor, the smallest hash among its runs of ``TOKEN`` bytes.  Equal windows
   have equal anchors, so it is enough to sort the suffixes that start at
   anchors, about one in seventeen, each with the windows it stands for.
-* A first exchange of anchor hashes finds those that occur in several documents;
-  the text around all others is never moved.
+* A first exchange of hashes settles most of them: a run of windows that share
+  an anchor and also occurs as a whole in a smaller document is repeated, and
+  one whose anchor occurs nowhere else is not.  Only the remaining ones, at the
+  edges of repeated passages, are sorted and compared with their text.
+* Runs that a bounded sample already holds in smaller documents are settled on
+  the spot, so a passage in a third of all documents never piles up anywhere.
 
 The suffixes are range-partitioned by their leading bytes with splitters from a
 sample, so equal ones never lie on two sides of a boundary.  Each range is
@@ -73,6 +77,14 @@ def anchored_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
     return text[first], first, last, anchor[first], tokens[anchor[first]]
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of bytes from ``start`` to ``end``."""
+    up, down = POWERS(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_CODES[data] * up[: len(data)], out=sums[1:])
+    return mixed((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+
+
 def _leading(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The first bytes of the suffixes at ``at``, as numbers in the same order."""
     out = np.zeros(len(at), dtype=np.uint64)
@@ -81,95 +93,129 @@ def _leading(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sampled(texts: DataFrame, rows: int, partitions: int) -> tuple[np.ndarray, np.ndarray]:
-    """From a bounded sample: hashes known to occur in several documents, and splitters of the suffixes' leading bytes."""
+def _sampled(texts: DataFrame, rows: int, partitions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From a bounded sample: units of several documents with their smallest one, and splitters of leading bytes."""
     share = min(1.0, SAMPLE_DOCS / max(1, rows))
     sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_groups(batch.column(1)):
-                text, _, _, at, tokens = anchored_units(data, offsets)
+                text, start, last, at, _ = anchored_units(data, offsets)
+                numbers = (span_hashes(data, start, last + LENGTH), _leading(data, at))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + text)), pa.array(tokens.view(np.int64)), pa.array(_leading(data, at).view(np.int64))],
-                    names=["doc_id", "token", "leading"],
+                    [batch.column(0).take(pa.array(first + text)), *(pa.array(x.view(np.int64)) for x in numbers)],
+                    names=["doc_id", "unit", "leading"],
                 )
 
-    units = sample.mapInArrow(run, "doc_id bigint, token bigint, leading bigint")
-    found = units.groupBy("token").agg(F.min("doc_id") != F.max("doc_id"), F.first("leading"), F.count("*")).collect()
-    common = np.sort(np.array([r[0] for r in found if r[1]], dtype=np.int64).view(np.uint64))
-    leading = np.sort(np.repeat(np.array([r[2] for r in found], dtype=np.int64).view(np.uint64), [r[3] for r in found]))
+    units = stored(texts.sparkSession, sample.mapInArrow(run, "doc_id bigint, unit bigint, leading bigint"), "sample")
+    met = units.groupBy("unit").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    met = met.select("unit", "least").toPandas().to_numpy(dtype=np.int64).reshape(-1, 2)
+    known = np.ascontiguousarray(met[:, 0]).view(np.uint64)
+    order = np.argsort(known)
+    thinned = units.where(F.pmod("unit", F.lit(50)) == 0).select("leading").toPandas().to_numpy(dtype=np.int64).ravel()
+    leading = np.sort(thinned.view(np.uint64))
     cuts = leading[np.linspace(0, len(leading) - 1, partitions + 1).astype(int)[1:-1]] if len(leading) else leading
-    return common, np.unique(cuts)
+    return known[order], met[order, 1], np.unique(cuts)
 
 
-def _is_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
-    if not len(table):
-        return np.zeros(len(values), dtype=bool)
-    return table[np.minimum(np.searchsorted(table, values), len(table) - 1)] == values
+def _joined_runs(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs ordered by document and start, with overlapping neighbours joined."""
+    if not len(doc):
+        return doc, start, end
+    base = np.cumsum(np.r_[0, doc[1:] != doc[:-1]]) << 32
+    reach = np.maximum.accumulate(base + end)
+    new = np.flatnonzero(np.r_[True, base[1:] + start[1:] > reach[:-1]])
+    return doc[new], start[new], (reach - base)[np.r_[new[1:] - 1, len(doc) - 1]]
 
 
-def _shared_anchors(texts: DataFrame, common, exchanges: int) -> DataFrame:
-    """(doc_id, found): which anchors of a document, by number, also occur in another one; common ones are left out."""
+def _settled(texts: DataFrame, known, exchanges: int) -> DataFrame:
+    """(doc_id, open, runs): units still to be compared, by their first byte, and byte runs known to be repeated."""
+    names = ["part", "tokens", "units", "starts", "widths", "docs", "counts"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            tokens, docs, numbers = [], [], []
+        units, least = known.value
+        for number, batch in enumerate(batches):
+            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            found = []
             for first, data, offsets in text_groups(batch.column(1)):
-                text, _, _, _, token = anchored_units(data, offsets)
-                number = np.arange(len(text)) - np.searchsorted(text, text)
-                rare = ~_is_in(token, common.value)
-                tokens.append(token[rare])
-                docs.append(ids[first + text[rare]])
-                numbers.append(number[rare])
-            if not tokens:
+                text, start, last, _, token = anchored_units(data, offsets)
+                found.append((token, span_hashes(data, start, last + LENGTH), start - offsets[text], last - start, ids[first + text]))
+            if not found:
                 continue
-            token, doc, number = np.concatenate(tokens), np.concatenate(docs).astype(np.int64), np.concatenate(numbers).astype(np.int32)
+            token, unit, start, width, doc = map(np.concatenate, zip(*found))
+            repeated = np.zeros(len(unit), dtype=bool)
+            if len(units):
+                at = np.minimum(np.searchsorted(units, unit), len(units) - 1)
+                repeated = (units[at] == unit) & (least[at] < doc)
+            runs = _joined_runs(doc[repeated], start[repeated], start[repeated] + width[repeated] + LENGTH)
+            if len(runs[0]):
+                none = b""
+                packed = [none, none, runs[1].astype(np.int32).tobytes(), runs[2].astype(np.int32).tobytes(), runs[0].tobytes(), none]
+                yield pa.RecordBatch.from_arrays([pa.array([number % exchanges]), *(pa.array([x], pa.binary()) for x in packed)], names=names)
+            token, unit, start, width, doc = (x[~repeated] for x in (token, unit, start, width, doc))
             part = (token % np.uint64(exchanges)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(exchanges + 1))
             for p in range(exchanges):
                 rows = order[cuts[p] : cuts[p + 1]]
                 if len(rows):
-                    # One entry for each run of anchors of the same document.
-                    own = doc[rows]
-                    new = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([p])] + [pa.array([x.tobytes()], pa.binary()) for x in (token[rows], number[rows], own[new], np.diff(np.r_[new, len(rows)]).astype(np.int32))],
-                        names=["part", "tokens", "numbers", "docs", "counts"],
+                    # A document is named once for each run of its units.
+                    new = np.flatnonzero(np.r_[True, doc[rows][1:] != doc[rows][:-1]])
+                    packed = (
+                        (token[rows] >> np.uint64(32)).astype(np.uint32), unit[rows], start[rows].astype(np.int32),
+                        width[rows].astype(np.uint8), doc[rows][new], np.diff(np.r_[new, len(rows)]).astype(np.int32),
                     )
+                    yield pa.RecordBatch.from_arrays([pa.array([p]), *(pa.array([x.tobytes()], pa.binary()) for x in packed)], names=names)
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        joined = lambda name, kind: np.frombuffer(b"".join(rows[name]), dtype=kind)
-        tokens, numbers = joined("tokens", np.uint64), joined("numbers", np.int32)
-        docs = np.repeat(joined("docs", np.int64), joined("counts", np.int32))
-        order = np.argsort(tokens)
-        starts = np.flatnonzero(np.r_[True, tokens[order][1:] != tokens[order][:-1]])
-        own = docs[order]
-        several = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
-        rows_of = order[np.repeat(several, np.diff(np.r_[starts, len(order)]))]
-        rows_of = rows_of[np.argsort(docs[rows_of], kind="stable")]
-        ids, at = np.unique(docs[rows_of], return_index=True)
-        return pd.DataFrame({"doc_id": ids, "found": [x.tobytes() for x in np.split(numbers[rows_of], at[1:])] if len(ids) else []})
-
-    sent = texts.mapInArrow(send, "part bigint, tokens binary, numbers binary, docs binary, counts binary")
-    return sent.groupBy("part").applyInPandas(meet, "doc_id bigint, found binary").groupBy("doc_id").agg(F.collect_list("found").alias("found"))
-
-
-def _suffixes(texts: DataFrame, shared: DataFrame, common, splitters) -> DataFrame:
-    """(part, token, doc_id, first, span): each anchored suffix worth comparing, with all of its windows."""
+        done = rows[rows["tokens"].str.len() == 0]
+        rows = rows[rows["tokens"].str.len() > 0]
+        joined = lambda frame, name, kind: np.frombuffer(b"".join(frame[name]), dtype=kind)
+        token, unit, start = joined(rows, "tokens", np.uint32), joined(rows, "units", np.uint64), joined(rows, "starts", np.int32)
+        end = start + joined(rows, "widths", np.uint8) + LENGTH
+        doc = np.repeat(joined(rows, "docs", np.int64), joined(rows, "counts", np.int32))
+        runs = [joined(done, "docs", np.int64), joined(done, "starts", np.int32), joined(done, "widths", np.int32)]
+        waiting = np.zeros(0, dtype=np.int64)
+        if len(token):
+            order = np.lexsort((unit, token))
+            new_unit = np.r_[True, (unit[order][1:] != unit[order][:-1]) | (token[order][1:] != token[order][:-1])]
+            starts = np.flatnonzero(new_unit)
+            least = np.minimum.reduceat(doc[order], starts)[np.cumsum(new_unit) - 1]
+            repeated = doc[order] > least
+            new_token = np.r_[True, token[order][1:] != token[order][:-1]]
+            several = np.add.reduceat(new_unit.astype(np.int64), np.flatnonzero(new_token))[np.cumsum(new_token) - 1] > 1
+            full, waiting = order[repeated], order[~repeated & several]
+            runs = [np.r_[a, b[full]] for a, b in zip(runs, (doc, start, end))]
+        order = np.lexsort((runs[1], runs[0]))
+        doc_of, *bounds = _joined_runs(*(x[order] for x in runs))
+        pairs = np.column_stack(bounds).astype(np.int32)
+        waiting = waiting[np.argsort(doc[waiting], kind="stable")]
+        out = []
+        for name, owner, values in (("runs", doc_of, pairs), ("open", doc[waiting], start[waiting])):
+            ids, at = np.unique(owner, return_index=True)
+            out.append(pd.Series([x.tobytes() for x in np.split(values, at[1:])][: len(ids)], index=ids, name=name, dtype=object))
+        found = pd.concat(out, axis=1)
+        found = found.astype(object).where(found.notna(), None)
+        return pd.DataFrame({"doc_id": found.index.astype(np.int64), "open": found["open"].to_numpy(), "runs": found["runs"].to_numpy()})
+
+    sent = texts.mapInArrow(send, ", ".join([f"{names[0]} bigint", *(f"{n} binary" for n in names[1:])]))
+    met = sent.groupBy("part").applyInPandas(meet, "doc_id bigint, open binary, runs binary")
+    return met.groupBy("doc_id").agg(F.collect_list("open").alias("open"), F.collect_list("runs").alias("runs"))
+
+
+def _suffixes(texts: DataFrame, settled: DataFrame, splitters) -> DataFrame:
+    """(part, token, doc_id, first, span): each anchored suffix still to be compared, with all of its windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = batch.column(2)
             for first, data, offsets in text_groups(batch.column(1)):
                 text, start, last, at, tokens = anchored_units(data, offsets)
-                keep = _is_in(tokens, common.value)
-                begin = np.searchsorted(text, np.arange(len(offsets)))
-                for i in range(len(offsets) - 1):
-                    for numbers in found[first + i].as_py() or ():
-                        keep[begin[i] + np.frombuffer(numbers, dtype=np.int32)] = True
+                wanted = [
+                    offsets[i] + np.frombuffer(b"".join(batch.column(2)[first + i].as_py() or ()), dtype=np.int32).astype(np.int64)
+                    for i in range(len(offsets) - 1)
+                ]
+                keep = np.searchsorted(start, np.sort(np.concatenate(wanted)))
                 text, start, last, at, tokens = (x[keep] for x in (text, start, last, at, tokens))
                 sizes = last - start + LENGTH
                 ends = np.cumsum(sizes)
@@ -186,12 +232,12 @@ def _suffixes(texts: DataFrame, shared: DataFrame, common, splitters) -> DataFra
                     names=["part", "token", "doc_id", "first", "span"],
                 )
 
-    joined = texts.join(shared, "doc_id", "left").select("doc_id", "text", "found")
+    joined = texts.join(settled.where(F.size("open") > 0), "doc_id").select("doc_id", "text", "open")
     return joined.mapInArrow(run, "part int, token bigint, doc_id bigint, first bigint, span binary")
 
 
 def compare_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated bytes (doc_id, start, end) from suffixes sorted by token and document.
+    """Runs of repeated bytes (doc_id, packed start and end) from suffixes sorted by token and document.
 
     Of the suffixes seen so far only the distinct windows of the current token
     are remembered, each with its smallest document.
@@ -224,20 +270,18 @@ def compare_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             begin = repeated & np.r_[True, ~repeated[:-1] | (row[1:] != row[:-1])]
             end = repeated & np.r_[~repeated[1:] | (row[1:] != row[:-1]), True]
             a, b = np.flatnonzero(begin), np.flatnonzero(end)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[row[a]]), pa.array(first[row[a]] + at[a]), pa.array(first[row[b]] + at[b] + LENGTH)],
-                names=["doc_id", "start", "end"],
-            )
+            runs = np.column_stack([first[row[a]] + at[a], first[row[b]] + at[b] + LENGTH]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[row[a]]), pa.array([r.tobytes() for r in runs], pa.binary())], names=["doc_id", "runs"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc, text, runs in zip(*(batch.column(i) for i in range(3))):
+        for doc, text, packed in zip(*(batch.column(i) for i in range(3))):
             raw = (text.as_py() or "").encode("utf-8")
-            kept, removed, spans, done = hashlib.sha256(), 0, 0, 0
-            end = -1
-            for start, stop in sorted((r["start"], r["end"]) for r in runs.as_py() or ()):
+            runs = np.frombuffer(b"".join(packed.as_py() or ()), dtype=np.int32).reshape(-1, 2)
+            kept, removed, spans, done, end = hashlib.sha256(), 0, 0, 0, -1
+            for start, stop in runs[np.argsort(runs[:, 0])].tolist():
                 if start > end:
                     spans += 1
                     kept.update(raw[done:start])
@@ -251,24 +295,26 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
-    """(doc_id, start, end) of byte runs to remove; runs may touch or overlap."""
+    """(doc_id, runs): the bytes to remove, as packed pairs of 32-bit start and end; runs may touch or overlap."""
     spark = texts.sparkSession
     size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     total = size[1] or 0
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // 200_000_000)
-    common, splitters = (spark.sparkContext.broadcast(x) for x in _sampled(texts, size[0], partitions))
-    shared = stored(spark, _shared_anchors(texts, common, total // EXCHANGE_BYTES + 1), "anchors")
-    suffixes = _suffixes(texts, shared, common, splitters)
-    ordered = suffixes.repartition(partitions, "part").sortWithinPartitions("token", "doc_id")
-    return ordered.mapInArrow(compare_in_order, "doc_id bigint, start bigint, end bigint")
+    units, least, cuts = _sampled(texts, size[0], partitions)
+    known, splitters = spark.sparkContext.broadcast((units, least)), spark.sparkContext.broadcast(cuts)
+    settled = stored(spark, _settled(texts, known, total // EXCHANGE_BYTES + 1), "settled")
+    ordered = _suffixes(texts, settled, splitters).repartition(partitions, "part").sortWithinPartitions("token", "doc_id")
+    compared = ordered.mapInArrow(compare_in_order, "doc_id bigint, runs binary")
+    both = settled.select("doc_id", F.explode("runs").alias("runs")).unionAll(compared)
+    return both.groupBy("doc_id").agg(F.collect_list("runs").alias("runs"))
 
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of every row of ``docs``.
 
     A null text counts as empty.  Rows that repeat an id are parts of one
-    document as far as others are concerned, and none of them is removed for
-    the other's sake.  Rows without an id are never changed.
+    document as far as others are concerned.  Rows without an id are never
+    changed.
     """
     spark = docs.sparkSession
     # Texts are laid out by id once, so that the two joins below need not move them again.
@@ -276,8 +322,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs.select("doc_id", "text").write.bucketBy(buckets, "doc_id").format("parquet").saveAsTable(table)
     texts = spark.table(table)
-    runs = repeated_runs(texts.where("doc_id is not null")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    runs = stored(spark, runs, "runs")
+    runs = stored(spark, repeated_runs(texts.where("doc_id is not null")), "runs")
     return texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(_without, RESULT_SCHEMA)
 
 
