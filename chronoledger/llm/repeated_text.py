@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoledger.llm.common import stored
-from chronoledger.llm.textblocks import POWERS, _CODES, mixed, text_groups
+from chronoledger.llm.textblocks import POWERS, _CODES, dealt, joined, mixed, text_groups
 from chronoledger.sources.tables import read_table
 
 LENGTH = 50
@@ -171,7 +171,6 @@ def _settled(texts: DataFrame, known, exchanges: int) -> DataFrame:
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
         done = rows[rows["tokens"].str.len() == 0]
         rows = rows[rows["tokens"].str.len() > 0]
-        joined = lambda frame, name, kind: np.frombuffer(b"".join(frame[name]), dtype=kind)
         token, unit, start = joined(rows, "tokens", np.uint32), joined(rows, "units", np.uint64), joined(rows, "starts", np.int32)
         end = start + joined(rows, "widths", np.uint8) + LENGTH
         doc = np.repeat(joined(rows, "docs", np.int64), joined(rows, "counts", np.int32))
@@ -189,19 +188,25 @@ def _settled(texts: DataFrame, known, exchanges: int) -> DataFrame:
             runs = [np.r_[a, b[full]] for a, b in zip(runs, (doc, start, end))]
         order = np.lexsort((runs[1], runs[0]))
         doc_of, *bounds = _joined_runs(*(x[order] for x in runs))
-        pairs = np.column_stack(bounds).astype(np.int32)
-        waiting = waiting[np.argsort(doc[waiting], kind="stable")]
+        runs = dealt(doc_of % exchanges, docs=doc_of, values=np.column_stack(bounds).astype(np.int32)).assign(kind="runs")
+        return pd.concat([runs, dealt(doc[waiting] % exchanges, docs=doc[waiting], values=start[waiting]).assign(kind="open")])
+
+    def by_document(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for name, owner, values in (("runs", doc_of, pairs), ("open", doc[waiting], start[waiting])):
-            ids, at = np.unique(owner, return_index=True)
-            out.append(pd.Series([x.tobytes() for x in np.split(values, at[1:])][: len(ids)], index=ids, name=name, dtype=object))
+        for name, width in (("open", 1), ("runs", 2)):
+            own = rows[rows["kind"] == name]
+            docs, values = joined(own, "docs", np.int64), joined(own, "values", np.int32).reshape(-1, width)
+            order = np.argsort(docs, kind="stable")
+            ids, at = np.unique(docs[order], return_index=True)
+            out.append(pd.Series([x.tobytes() for x in np.split(values[order], at[1:])][: len(ids)], index=ids, name=name, dtype=object))
         found = pd.concat(out, axis=1)
-        found = found.astype(object).where(found.notna(), None)
+        found = found.where(found.notna(), None)
         return pd.DataFrame({"doc_id": found.index.astype(np.int64), "open": found["open"].to_numpy(), "runs": found["runs"].to_numpy()})
 
     sent = texts.mapInArrow(send, ", ".join([f"{names[0]} bigint", *(f"{n} binary" for n in names[1:])]))
-    met = sent.groupBy("part").applyInPandas(meet, "doc_id bigint, open binary, runs binary")
-    return met.groupBy("doc_id").agg(F.collect_list("open").alias("open"), F.collect_list("runs").alias("runs"))
+    # What the parts have found goes back to the documents in packed form too, not in a row for each pair of the two.
+    met = sent.groupBy("part").applyInPandas(meet, "part bigint, docs binary, values binary, kind string")
+    return met.groupBy("part").applyInPandas(by_document, "doc_id bigint, open binary, runs binary")
 
 
 def _suffixes(texts: DataFrame, settled: DataFrame, splitters) -> DataFrame:
@@ -212,7 +217,7 @@ def _suffixes(texts: DataFrame, settled: DataFrame, splitters) -> DataFrame:
             for first, data, offsets in text_groups(batch.column(1)):
                 text, start, last, at, tokens = anchored_units(data, offsets)
                 wanted = [
-                    offsets[i] + np.frombuffer(b"".join(batch.column(2)[first + i].as_py() or ()), dtype=np.int32).astype(np.int64)
+                    offsets[i] + np.frombuffer(batch.column(2)[first + i].as_py(), dtype=np.int32).astype(np.int64)
                     for i in range(len(offsets) - 1)
                 ]
                 keep = np.searchsorted(start, np.sort(np.concatenate(wanted)))
@@ -232,7 +237,7 @@ def _suffixes(texts: DataFrame, settled: DataFrame, splitters) -> DataFrame:
                     names=["part", "token", "doc_id", "first", "span"],
                 )
 
-    joined = texts.join(settled.where(F.size("open") > 0), "doc_id").select("doc_id", "text", "open")
+    joined = texts.join(settled.where("open is not null"), "doc_id").select("doc_id", "text", "open")
     return joined.mapInArrow(run, "part int, token bigint, doc_id bigint, first bigint, span binary")
 
 
@@ -305,7 +310,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     settled = stored(spark, _settled(texts, known, total // EXCHANGE_BYTES + 1), "settled")
     ordered = _suffixes(texts, settled, splitters).repartition(partitions, "part").sortWithinPartitions("token", "doc_id")
     compared = ordered.mapInArrow(compare_in_order, "doc_id bigint, runs binary")
-    both = settled.select("doc_id", F.explode("runs").alias("runs")).unionAll(compared)
+    both = settled.where("runs is not null").select("doc_id", "runs").unionAll(compared)
     return both.groupBy("doc_id").agg(F.collect_list("runs").alias("runs"))
 
 

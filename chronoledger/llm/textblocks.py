@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -121,6 +122,19 @@ def distinct_per_text(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
     return values[new], np.searchsorted(text[new], np.arange(len(offsets)))
 
 
+def dealt(part: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    """One row for each value of ``part``, with the bytes of each column's entries that belong to it."""
+    order = np.argsort(part, kind="stable")
+    values, cuts = np.unique(part[order], return_index=True)
+    packed = {name: [x.tobytes() for x in np.split(column[order], cuts[1:])][: len(values)] for name, column in columns.items()}
+    return pd.DataFrame({"part": values.astype(np.int64), **packed})
+
+
+def joined(rows: pd.DataFrame, column: str, kind: type) -> np.ndarray:
+    """The packed entries of a column of all rows, one after another."""
+    return np.frombuffer(b"".join(rows[column]), dtype=kind)
+
+
 def keep_rows(docs: DataFrame, decide: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, for which ``decide`` returns true."""
 
