@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoledger.llm.common import id_remainder, stored
-from chronoledger.llm.textblocks import WHITE_SPACE, text_groups, word_hashes
+from chronoledger.llm.textblocks import WHITE_SPACE, dealt, joined, text_groups, word_hashes
 from chronoledger.sources.tables import read_table
 
 DEPTH = 6
@@ -182,7 +182,7 @@ def _byte_counts(train: DataFrame, tree) -> np.ndarray:
 
 
 def _word_statistics(docs: DataFrame, frequent, exchanges: int) -> DataFrame:
-    """Partial sums over words, by exchange part.
+    """Sums over words.
 
     Rows of kind ``doc`` hold a text's number of known words and its sum of
     log10(c + 1); ``word`` rows the counts of frequent words; ``all`` rows the
@@ -247,12 +247,25 @@ def _word_statistics(docs: DataFrame, frequent, exchanges: int) -> DataFrame:
             ids, row = np.unique(docs_of, return_inverse=True)
             known = np.bincount(row, weights=counts[of] > 0).astype(np.int64)
             sums = np.bincount(row, weights=np.log10(counts[of] + 1))
-            frame = [pd.DataFrame({"kind": "doc", "key": ids, "n": known, "x": sums})]
+            frame = [dealt(ids % exchanges, ids=ids, known=known, sums=sums).assign(kind="doc")]
         out.append(("all", 0, totals[0], float(totals[1])))
-        return pd.concat([*frame, pd.DataFrame(out, columns=["kind", "key", "n", "x"])])
+        key, n, x = (np.array(c) for c in list(zip(*out))[1:])
+        kinds = np.array([kind == "all" for kind, *_ in out], dtype=np.int64)
+        rest = dealt(kinds, ids=key.astype(np.int64), known=n.astype(np.int64), sums=x.astype(np.float64))
+        return pd.concat([*frame, rest.assign(kind=["all" if p else "word" for p in rest["part"]])])
+
+    def by_document(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for kind, own in rows.groupby("kind"):
+            ids, row = np.unique(joined(own, "ids", np.int64), return_inverse=True)
+            known = np.bincount(row, weights=joined(own, "known", np.int64)).astype(np.int64)
+            out.append(pd.DataFrame({"kind": kind, "key": ids, "n": known, "x": np.bincount(row, weights=joined(own, "sums", np.float64))}))
+        return pd.concat(out)
 
     sent = docs.mapInArrow(send, "part bigint, words binary, counts binary, texts binary, ids binary, learn binary")
-    return sent.groupBy("part").applyInPandas(meet, "kind string, key bigint, n bigint, x double")
+    # Sums go back to the documents in packed form too, not in a row for each pair of part and document.
+    met = sent.groupBy("part").applyInPandas(meet, "part bigint, ids binary, known binary, sums binary, kind string")
+    return met.groupBy("part").applyInPandas(by_document, "kind string, key bigint, n bigint, x double")
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -301,7 +314,7 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "known", "logs", "score"])
 
     scored = rows.mapInArrow(score, "doc_id bigint, held_out boolean, n_tokens bigint, known bigint, logs double, score double")
-    rare = statistics.where("kind = 'doc'").groupBy(F.col("key").alias("doc_id")).agg(F.sum("n").alias("rare"), F.sum("x").alias("rare_logs"))
+    rare = statistics.where("kind = 'doc'").select(F.col("key").alias("doc_id"), F.col("n").alias("rare"), F.col("x").alias("rare_logs"))
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(n_train + n_distinct + 1)
     return scored.join(rare, "doc_id", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare", F.lit(0))).alias("n_known"),
