@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from chronoledger.specs import DATE, FLAG, TIMESTAMP, Col
 
 # Exact text shapes the loader accepts as dates and timestamps.
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # plan name -> rank; anything else (or NULL) ranks -1.
 PLAN_RANK = {"free": 0, "basic": 1, "premium": 2, "enterprise": 3}
@@ -101,8 +101,12 @@ def month_bucket_ts(c: Column | str) -> Column:
 
 
 def month_start(year: Column | str, month: Column | str) -> Column:
-    """First day of month ``month`` of ``year``; months outside 1..12 roll over the year."""
+    """First day of month ``month`` of ``year``; months outside 1..12 roll over the year.
+
+    NULL for a year outside 1..9999 or a month more than a century away.
+    """
     y, m = _c(year), _c(month)
+    y = F.when(y.between(1, 9999) & m.between(-1200, 1200), y)
     jan = F.make_date(y, F.lit(1), F.lit(1))
     return F.when(y.isNull() | m.isNull(), F.lit(None).cast("date")).otherwise(F.add_months(jan, m - F.lit(1)))
 

@@ -38,9 +38,9 @@ RUN_TS = "TIMESTAMP '2025-01-01 02:00:00'"
 def _typed(c, src: str | None = None) -> str:
     x = src or c.name
     if c.kind == DATE:
-        return f"CASE WHEN regexp_full_match({x}, '{DATE_SHAPE[1:-1]}') THEN try_cast({x} AS DATE) END"
+        return f"CASE WHEN regexp_full_match({x}, '{DATE_SHAPE[1:-2]}') THEN try_cast({x} AS DATE) END"
     if c.kind == TIMESTAMP:
-        return f"CASE WHEN regexp_full_match({x}, '{TIMESTAMP_SHAPE[1:-1]}') THEN try_cast({x} AS TIMESTAMP) END"
+        return f"CASE WHEN regexp_full_match({x}, '{TIMESTAMP_SHAPE[1:-2]}') THEN try_cast({x} AS TIMESTAMP) END"
     if c.kind == FLAG:
         return f"CASE WHEN {x} IS NULL THEN NULL ELSE {x} <> 0 END"
     return x
