@@ -24,7 +24,7 @@ row per batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronoledger.functions.expressions import OPEN_END_TS, typed_value
@@ -155,7 +155,7 @@ def merge_upsert(
         # equal cursor is not "later" and does not overwrite).
         ranked = F.struct(
             F.col(cursor).alias("_u"),
-            F.timestamp_diff("MICROSECOND", F.col(BATCH), F.lit(OPEN_END_TS).cast("timestamp_ntz")).alias("_b"),
+            (F.lit(OPEN_END_TS).cast("timestamp_ntz") - F.col(BATCH)).alias("_b"),
             payload.alias("p"),
         )
         aggs.append(F.max(F.when(is_upsert & F.col(cursor).isNotNull(), ranked)).alias("best"))
@@ -232,12 +232,12 @@ def merge_insert_only(
     Returns only the newly inserted rows (typed, with ``_dw_updated_at`` = their
     batch); existing rows are never rewritten, so a caller appends the result.
     Repeats inside a key's first batch are all inserted unless ``dedupe``.
-    The first batch per key comes from a hash aggregate, and the rows are picked
-    with a semi join on (key, batch), so a hot key spreads over its batches.
+    Rows without a key are left out.  The log is read and shuffled once: a window
+    per key, which holds the copies of one record only, finds the first batch.
     """
     key = spec.key
-    first = changes.groupBy(key).agg(F.min(batch_col).alias(batch_col))
-    rows = changes.join(first, [key, batch_col], "left_semi")
+    first = F.min(batch_col).over(Window.partitionBy(key))
+    rows = changes.where(F.col(key).isNotNull()).withColumn("_first", first).where(F.col(batch_col) == F.col("_first"))
     if target is not None:
         rows = rows.join(target.select(key), key, "left_anti")
     typed = rows.select(

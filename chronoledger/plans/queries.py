@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chronoledger.operators.history import close_removed_versions as close_removed
 from chronoledger.plans import reports
 from chronoledger.plans.warehouse import Warehouse
+from chronoledger.sources.workspace import published
 from chronoledger.specs import CUSTOMERS, USAGE_EVENTS
 
 # The customer the history pages show by default: the busiest account.
 FEATURED_CUSTOMER = "CUST_000000001"
+# The moment that the time-travel view of customers shows by default.
+HISTORY_AT = "2024-07-01 00:00:00"
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -114,31 +117,31 @@ def stg_support_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 # -- marts -------------------------------------------------------------------
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).dim_customer
+    return _wh(spark, root).dim_customer_table
 
 
 def dim_subscription(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).dim_subscription
+    return published(_wh(spark, root).dim_subscription, "dim_subscription")
 
 
 def dim_support_ticket(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).dim_support_ticket
+    return published(_wh(spark, root).dim_support_ticket, "dim_support_ticket")
 
 
 def fct_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fct_purchases
+    return published(_wh(spark, root).fct_purchases, "fct_purchases")
 
 
 def fct_billing_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fct_billing_invoices
+    return published(_wh(spark, root).fct_billing_invoices, "fct_billing_invoices")
 
 
 def fct_billing_invoices_true_pit(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fct_billing_invoices_true_pit
+    return published(_wh(spark, root).fct_billing_invoices_true_pit, "fct_billing_invoices_true_pit")
 
 
 def fct_usage_events(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fct_usage_events
+    return published(_wh(spark, root).fct_usage_events, "fct_usage_events")
 
 
 # -- reports -----------------------------------------------------------------
@@ -196,17 +199,17 @@ def customer_directory(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_plan_comparison(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return reports.purchase_plan_comparison(wh.fct_purchases, wh.dim_customer)
+    return reports.purchase_plan_comparison(wh.fct_purchases, wh.dim_customer_table)
 
 
 def purchase_plan_drift(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return reports.purchase_plan_drift(wh.fct_purchases, wh.dim_customer)
+    return reports.purchase_plan_drift(wh.fct_purchases, wh.dim_customer_table)
 
 
 def subscription_roster(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return reports.subscription_roster(wh.dim_subscription, wh.dim_customer)
+    return reports.subscription_roster(wh.dim_subscription, wh.dim_customer_table)
 
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
@@ -257,3 +260,13 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def customer_plan_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every plan change of every customer, with its direction, from the customer history."""
     return reports.customer_plan_changes(_wh(spark, root).dim_customer)
+
+
+def history_at(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer as of the middle of 2024."""
+    return reports.history_at(_wh(spark, root).dim_customer, HISTORY_AT)
+
+
+def churned_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who cancelled, by month."""
+    return reports.churned_customers_by_month(_wh(spark, root).dim_customer)

@@ -217,3 +217,38 @@ def customer_plan_changes(dim_customer: DataFrame) -> DataFrame:
         .otherwise(F.lit("lateral"))
     )
     return changed.select("customer_id", "changed_at", "old_plan", "new_plan", direction.alias("direction"))
+
+
+def history_at(dim_customer: DataFrame, at: str) -> DataFrame:
+    """The version of each customer that holds at a moment; a change at that very moment counts."""
+    moment = F.lit(at).cast("timestamp_ntz")
+    held = dim_customer.where((F.col(VALID_FROM) <= moment) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > moment)))
+    return held.select(
+        "customer_id",
+        "email",
+        "full_name",
+        "plan",
+        "plan_price",
+        "status",
+        "signup_date",
+        "plan_rank",
+        "plan_tier",
+        VALID_FROM,
+        VALID_TO,
+        F.datediff(moment.cast("date"), F.col(VALID_FROM).cast("date")).alias("days_on_plan"),
+    )
+
+
+def churned_customers_by_month(dim_customer: DataFrame) -> DataFrame:
+    """(month, n): customers whose status turned cancelled in that month.
+
+    A first version that is cancelled already is no change.  A customer who
+    returns and cancels again counts once in each month.
+    """
+    w = Window.partitionBy("customer_id").orderBy(VALID_FROM)
+    cancelled = F.col("status").eqNullSafe(F.lit("cancelled"))
+    turned = dim_customer.select(
+        "customer_id", VALID_FROM, (cancelled & ~F.lag(cancelled).over(w)).alias("_turned")
+    ).where("_turned")
+    month = F.trunc(F.col(VALID_FROM).cast("date"), "month").alias("month")
+    return turned.groupBy(month).agg(F.count_distinct("customer_id").alias("n"))

@@ -497,3 +497,15 @@ CUSTOMER_PLAN_CHANGES_SQL = f"""WITH s AS (
 SELECT customer_id, changed_at, old_plan, new_plan,
   CASE WHEN new_rank > old_rank THEN 'upgrade' WHEN new_rank < old_rank THEN 'downgrade' ELSE 'lateral' END AS direction
 FROM s WHERE rn > 1 AND old_plan IS DISTINCT FROM new_plan"""
+
+HISTORY_AT_SQL = f"""SELECT customer_id, email, full_name, plan, plan_price, status, signup_date, plan_rank, plan_tier,
+  valid_from, valid_to, date_diff('day', valid_from::DATE, DATE '2024-07-01')::INT AS days_on_plan
+FROM ({DIM_CUSTOMER_SQL})
+WHERE valid_from <= TIMESTAMP '2024-07-01' AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-07-01')"""
+
+CHURNED_CUSTOMERS_BY_MONTH_SQL = f"""WITH s AS (
+  SELECT customer_id, valid_from, status,
+    lag(status) OVER w AS old_status, row_number() OVER w AS rn
+  FROM ({DIM_CUSTOMER_SQL}) WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from))
+SELECT date_trunc('month', valid_from)::DATE AS month, count(DISTINCT customer_id) AS n
+FROM s WHERE rn > 1 AND status = 'cancelled' AND old_status IS DISTINCT FROM 'cancelled' GROUP BY 1"""

@@ -4,7 +4,8 @@
 every layer from them: current state (all batches merged in order), history
 (snapshotted after every batch), staging models, dimensions and facts.  Each
 layer is a plan, built once per instance and shared by the layers above it;
-nothing runs until a caller acts on a result.
+nothing runs until a caller acts on a result, but for the customer dimension,
+which is stored before facts are joined to it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from chronoledger.operators.history import history_from_log
 from chronoledger.operators.merge import merge_insert_only, merge_upsert
 from chronoledger.plans import marts, staging
 from chronoledger.sources.tables import read_raw_log, read_table
+from chronoledger.sources.workspace import published
 from chronoledger.specs import (
     BILLING_INVOICES,
     CUSTOMERS,
@@ -139,26 +141,32 @@ class Warehouse:
     def dim_customer(self) -> DataFrame:
         return marts.dim_customer(self.customers_history, self.as_of)
 
+    @cached_property
+    def dim_customer_table(self) -> DataFrame:
+        """The customer dimension as a stored table, for joins: next to a scan of its own,
+        Spark can split the facts of a very active customer over several tasks."""
+        return published(self.dim_customer, "dim_customer")
+
     @cached_property
     def dim_subscription(self) -> DataFrame:
         return marts.dim_subscription(self.subscriptions_history, self.as_of)
 
     @cached_property
     def dim_support_ticket(self) -> DataFrame:
-        return marts.dim_support_ticket(self.support_tickets_history, self.dim_customer, self.as_of)
+        return marts.dim_support_ticket(self.support_tickets_history, self.dim_customer_table, self.as_of)
 
     @cached_property
     def fct_purchases(self) -> DataFrame:
-        return marts.fct_purchases(self.stg_purchases, self.dim_customer)
+        return marts.fct_purchases(self.stg_purchases, self.dim_customer_table)
 
     @cached_property
     def fct_billing_invoices(self) -> DataFrame:
-        return marts.fct_billing_invoices(self.stg_billing_invoices, self.dim_customer)
+        return marts.fct_billing_invoices(self.stg_billing_invoices, self.dim_customer_table)
 
     @cached_property
     def fct_billing_invoices_true_pit(self) -> DataFrame:
-        return marts.fct_billing_invoices(self.stg_billing_invoices, self.dim_customer, current_only=False)
+        return marts.fct_billing_invoices(self.stg_billing_invoices, self.dim_customer_table, current_only=False)
 
     @cached_property
     def fct_usage_events(self) -> DataFrame:
-        return marts.fct_usage_events(self.stg_usage_events, self.dim_customer)
+        return marts.fct_usage_events(self.stg_usage_events, self.dim_customer_table)

@@ -2,69 +2,48 @@
 
 The input is a stream of files -- one row per file with its landing path,
 table name and text -- such as :func:`landing_file_stream` builds from a
-landing folder.  Each micro-batch is parsed and validated with the batch
-loader's rules; accepted records are written to ``<raw_root>/raw_<table>``,
-rejects to the quarantine and the per-record report to ``_load_reports``,
-all under a folder named for the micro-batch id.  The stream checkpoint makes
-each file part of exactly one micro-batch, and a replayed micro-batch rewrites
-its own folders, so every file is loaded exactly once across stops and
-restarts; a trigger without new files writes nothing.
+landing folder.  Each micro-batch is one load of the batch loader, which is
+complete or absent and skips files that an earlier load holds.  So every file
+is loaded exactly once across stops, restarts and replays, and a trigger
+without new files writes nothing.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chronoledger.sources.landing import QUARANTINE, REPORTS, parse_csv_bodies, raw_rows, validate_records, field_at
-from chronoledger.specs import ALL_SPECS
-
-BATCH_FOLDER = "_batch={}"
+from chronoledger.sources.landing import REPORT, load_change_files
+from chronoledger.sources.loads import read_loads
 
 
 def landing_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files under ``<landing_root>/<table>/`` as a stream: ``path, table_name, body``.
+    """Files at any depth under ``<landing_root>/<table>/`` as a stream: ``path, table_name, body``.
 
-    ``path`` is relative to the landing root's parent (``landing/<table>/<file>``).
+    ``path`` is relative to the landing root's parent (``landing/<table>/...``).
     """
     reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_root)
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_extract(full, r"([^/]+/[^/]+/[^/]+)$", 1)
-    return files.select(rel.alias("path"), F.regexp_extract(full, r"([^/]+)/[^/]+$", 1).alias("table_name"), F.col("value").alias("body"))
-
-
-def ingest_batch(files: DataFrame, batch_id: int, raw_root: str) -> None:
-    """Load one micro-batch of files; rewrites only its own folders."""
-    if files.isEmpty():
-        return
-    folder = BATCH_FOLDER.format(batch_id)
-    checked = validate_records(parse_csv_bodies(files.select("path", "table_name", "body"))).persist()
-    try:
-        stamp = F.localtimestamp()
-        for spec in ALL_SPECS:
-            ok = checked.where((F.col("table_name") == spec.name) & F.col("accepted"))
-            raw_rows(ok, spec, stamp).write.mode("overwrite").parquet(os.path.join(raw_root, spec.raw_table, folder))
-        checked.where(~F.col("accepted")).select("path", "table_name", "record_no", "fields", "reason").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(raw_root, QUARANTINE, folder))
-        checked.select("path", "record_no", "table_name", field_at(0).alias("key"), "accepted", "reason").write.mode(
-            "overwrite"
-        ).parquet(os.path.join(raw_root, REPORTS, folder))
-    finally:
-        checked.unpersist()
+    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", landing_root).rstrip("/")
+    below = F.substring_index(F.col("_metadata.file_path"), root + "/", -1)
+    return reader.load(landing_root).select(
+        F.concat(F.lit(os.path.basename(root) + "/"), below).alias("path"),
+        F.substring_index(below, "/", 1).alias("table_name"),
+        F.col("value").alias("body"),
+    )
 
 
 def start_ingest(files: DataFrame, raw_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start loading a stream of landed files into the RAW logs under ``raw_root``."""
 
     def handler(df: DataFrame, batch_id: int) -> None:
-        ingest_batch(df, batch_id, raw_root)
+        if not df.isEmpty():
+            load_change_files(df, raw_root)
 
     writer = files.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -73,5 +52,4 @@ def start_ingest(files: DataFrame, raw_root: str, checkpoint: str, available_now
 
 def loaded_records(spark: SparkSession, raw_root: str) -> DataFrame:
     """Accepted records of every loaded file: ``path, record_no, table_name, key``."""
-    reports = spark.read.parquet(os.path.join(raw_root, REPORTS))
-    return reports.where(F.col("accepted")).select("path", "record_no", "table_name", "key")
+    return read_loads(spark, raw_root, REPORT).where(F.col("accepted")).select("path", "record_no", "table_name", "key")

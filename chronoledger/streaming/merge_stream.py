@@ -1,19 +1,19 @@
 """Streaming merges of RAW change logs into current state.
 
-The RAW log is read as a file stream; the checkpoint records which files were
-consumed, so each trigger sees only rows added since the last one.  Every
-micro-batch is applied in ``foreachBatch``:
+The stream reads the manifest of committed loads, one short row per load; the
+checkpoint records which loads were consumed.  Every micro-batch reads its loads
+whole, however many files they have, and applies them in ``foreachBatch``:
 
 * upsert tables: the newest committed state version below the micro-batch id
-  is merged with the micro-batch (all its whole load batches, in order) and
-  written as version ``v=<id>``; a replayed micro-batch rewrites the same
-  version from the same input.  Load batches at or before the last applied one
-  are dropped, so replaying an applied batch changes nothing.
+  is merged with the loads (all their load batches, in order) and written as
+  version ``v=<id>``; a replayed micro-batch rewrites the same version from the
+  same input.
 * insert-only tables: only the rows whose key is new are written, as version
   ``v=<id>``; the table is the union of all versions.
 
-An empty micro-batch writes nothing.  Feed files must hold whole load batches
-(the loader writes each load to its own files), so a trigger never splits one.
+Loads must arrive in the order of their ``_loaded_at``.  One that is not later
+than those applied stops the stream with an error, and nothing is dropped.  A
+micro-batch without rows writes nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chronoledger.operators.merge import BATCH, merge_insert_only, merge_upsert
+from chronoledger.sources.loads import MANIFEST_SCHEMA, manifest_path, read_loads
 from chronoledger.sources.versions import (
     latest_below,
     read_version,
@@ -36,63 +37,65 @@ from chronoledger.specs import TableSpec
 APPLIED = "_applied"
 
 
-def raw_log_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A RAW log folder as a stream of newly added rows."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+def load_stream(spark: SparkSession, log_root: str, max_loads_per_trigger: int | None = None) -> DataFrame:
+    """The committed loads below ``log_root`` as a stream."""
+    reader = spark.readStream.schema(MANIFEST_SCHEMA)
+    if max_loads_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_loads_per_trigger)
+    return reader.parquet(manifest_path(log_root))
 
 
-def apply_upsert_batch(batch: DataFrame, batch_id: int, state_root: str, spec: TableSpec, guard_stale: bool = False) -> None:
-    """Merge one micro-batch into the newest state below ``batch_id`` and publish ``v=<batch_id>``."""
-    spark = batch.sparkSession
+def _loaded_changes(loads: DataFrame, batch_id: int, log_root: str, state_root: str, spec: TableSpec) -> DataFrame | None:
+    """All rows of the micro-batch's loads; None without rows."""
+    spark = loads.sparkSession
+    changes = read_loads(spark, log_root, spec.raw_table, [r.folder for r in loads.select("folder").collect()])
+    if changes is None:
+        return None
+    first, last = changes.agg(F.min(BATCH), F.max(BATCH)).first()
+    if first is None:
+        return None
     applied_root = os.path.join(state_root, APPLIED)
+    before = latest_below(spark, applied_root, batch_id)
+    if before is not None:
+        applied = read_version(spark, applied_root, before).first()["_last_batch"]
+        if first <= applied:
+            raise ValueError(f"a load of {spec.name} from {first} arrived after that of {applied} was applied")
+    write_version(spark.createDataFrame([(last,)], "_last_batch timestamp_ntz"), applied_root, batch_id)
+    return changes
+
+
+def apply_upsert_batch(changes: DataFrame, batch_id: int, state_root: str, spec: TableSpec, guard_stale: bool = False) -> None:
+    """Merge whole loads into the newest state below ``batch_id`` and publish ``v=<batch_id>``."""
+    spark = changes.sparkSession
     prev = latest_below(spark, state_root, batch_id)
     target = read_version(spark, state_root, prev) if prev is not None else None
-    changes = batch
-    if prev is not None:
-        # The newest load batch applied so far: a one-row marker per version.
-        last = read_version(spark, applied_root, prev).first()["_last_batch"]
-        changes = batch.where(F.col(BATCH) > F.lit(last))
-    newest = changes.agg(F.max(BATCH).alias("_last_batch")).first()["_last_batch"]
-    if newest is None:
-        return
-    state = merge_upsert(target, changes, spec, guard_stale=guard_stale)
-    write_version(spark.createDataFrame([(newest,)], "_last_batch timestamp_ntz"), applied_root, batch_id)
-    write_version(state, state_root, batch_id)
-
-
-def apply_insert_batch(batch: DataFrame, batch_id: int, state_root: str, spec: TableSpec, dedupe: bool = False) -> None:
-    """Write the micro-batch rows whose key is new as ``v=<batch_id>``."""
-    if batch.isEmpty():
-        return
-    spark = batch.sparkSession
-    existing = read_versions_below(spark, state_root, batch_id)
-    new_rows = merge_insert_only(existing, batch, spec, dedupe=dedupe)
-    write_version(new_rows, state_root, batch_id)
+    write_version(merge_upsert(target, changes, spec, guard_stale=guard_stale), state_root, batch_id)
+
+
+def apply_insert_batch(changes: DataFrame, batch_id: int, state_root: str, spec: TableSpec, dedupe: bool = False) -> None:
+    """Write the rows of whole loads whose key is new as ``v=<batch_id>``."""
+    existing = read_versions_below(changes.sparkSession, state_root, batch_id)
+    write_version(merge_insert_only(existing, changes, spec, dedupe=dedupe), state_root, batch_id)
 
 
 def start_stream_merge(
-    feed: DataFrame,
+    loads: DataFrame,
+    log_root: str,
     state_root: str,
     checkpoint: str,
     spec: TableSpec,
     available_now: bool = True,
     **options,
 ) -> StreamingQuery:
-    """Start merging a RAW log stream into the versioned state at ``state_root``."""
-    if spec.is_upsert:
-
-        def handler(df: DataFrame, batch_id: int) -> None:
-            apply_upsert_batch(df, batch_id, state_root, spec, **options)
-
-    else:
+    """Start merging the loads of one table below ``log_root`` into the versioned state at ``state_root``."""
+    apply = apply_upsert_batch if spec.is_upsert else apply_insert_batch
 
-        def handler(df: DataFrame, batch_id: int) -> None:
-            apply_insert_batch(df, batch_id, state_root, spec, **options)
+    def handler(df: DataFrame, batch_id: int) -> None:
+        changes = _loaded_changes(df, batch_id, log_root, state_root, spec)
+        if changes is not None:
+            apply(changes, batch_id, state_root, spec, **options)
 
-    writer = feed.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = loads.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

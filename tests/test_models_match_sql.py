@@ -21,7 +21,8 @@ QUERY_NAMES = [
     "invoice_status_summary", "usage_by_event_type", "usage_by_category", "usage_by_customer",
     "usage_by_customer_id", "monthly_revenue_by_plan", "customer_version_stats", "customer_directory",
     "purchase_plan_comparison", "purchase_plan_drift", "subscription_roster", "customer_history",
-    "customer_plan_timeline", "invoice_ledger", "layer_row_counts", "customer_plan_changes",
+    "customer_plan_timeline", "invoice_ledger", "layer_row_counts", "customer_plan_changes", "history_at",
+    "churned_customers_by_month",
 ]
 CHECK_NAMES = ["check_unique", "check_not_null", "check_accepted_values", "check_relationships", "check_scd2_overlap", "check_suite"]
 EXTRACT_NAMES = ["extract_changes", "advance_marks", "advance_marks_max_cursor"]
