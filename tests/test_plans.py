@@ -5,6 +5,7 @@ import os
 import pytest
 
 from chronoledger.plans import checks, queries
+from chronoledger.plans.warehouse import Warehouse
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -22,7 +23,10 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", NAMES)
 def test_no_slow_operators(spark, data_dir, name):
-    plan = _plan(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001")))
+    root = os.path.join(data_dir, "sf0.001")
+    # Marts are looked at before they are stored, since a stored table's plan is a mere scan.
+    stored_mart = name.startswith(("dim_", "fct_"))
+    plan = _plan(getattr(Warehouse(spark, root), name) if stored_mart else getattr(queries, name)(spark, root))
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plans {op}"
 
@@ -45,3 +49,25 @@ def test_history_windows_are_partitioned(spark, data_dir):
     plan = _plan(queries.snapshot_customers(spark, os.path.join(data_dir, "sf0.001")))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("windowspecdefinition(customer_id" in w for w in windows)
+
+
+def test_usage_of_a_busy_customer_is_split(spark, data_dir):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        facts = Warehouse(spark, os.path.join(data_dir, "sf0.01")).fct_usage_events
+        facts.collect()
+        assert "skew=true" in _plan(facts)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
