@@ -26,10 +26,11 @@ DOUBLE_ROUNDS = 5
 DEFAULT_KEY = "change-this-key"
 
 # What is looked for, in order of preference; each expression is linear in the text.
+# Secrets and addresses may have any length, as the rest of a longer one would stay readable.
 PATTERNS = {
-    "email": r"(?<![\w.+%-])[\w.+%-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}+",
-    "secret": r"(?<![A-Za-z0-9])(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"',;]{6,200}+",
-    "key": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,100}+)(?![A-Za-z0-9])",
+    "email": r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}+",
+    "secret": r"(?<![A-Za-z0-9])(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"',;]{6,}+",
+    "key": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36,}+|sk-[A-Za-z0-9_-]{20,}+)(?![A-Za-z0-9])",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])|(?<![\d/.])[0-3]?\d(?:/[01]?\d/|\.[01]?\d\.)(?:19|20)\d\d(?!\d)",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -65,15 +66,12 @@ def permuted_word(key: str, kind: str, word: Column) -> Column:
 
     Letters of a word made of hexadecimal digits stay between a and f.
     """
-    is_hex = word.rlike("^[0-9a-f]+$")
-    letters = F.when(is_hex, 6).otherwise(26)
     half = F.ceil(F.length(word) / 2).cast("int")
 
-    def shifted(part: Column, by: Column, turn: Column, side: str) -> Column:
-        digest = _hash(key, kind + side, turn, by)
-
-        def shift(c: Column, i: Column) -> Column:
-            n = F.conv(F.substr(digest, F.pmod(i * 4, F.lit(60)) + 1, F.lit(4)), 16, 10).cast("int")
+    # Whatever depends on the whole word is computed once, not for each letter, so long words take linear time.
+    def shifted(part: Column, by: Column, turn: Column, side: str, letters: Column) -> Column:
+        def shift(noise: Column, c: Column, i: Column) -> Column:
+            n = F.conv(F.substr(F.get(noise, F.floor(i / 15).cast("int")), i % 15 * 4 + 1, F.lit(4)), 16, 10).cast("int")
             code = F.ascii(c)
             within = lambda first, size: F.char(F.lit(first) + F.pmod(code - first + n, size))
             return (
@@ -81,14 +79,23 @@ def permuted_word(key: str, kind: str, word: Column) -> Column:
                 .when(c.rlike("[a-z]"), within(97, letters)).when(c.rlike("[A-Z]"), within(65, F.lit(26))).otherwise(c)
             )
 
-        return F.array_join(F.transform(F.split(part, ""), shift), "")
+        # One hash for every 15 letters: a known start of a long word must not tell how the rest was shifted.
+        blocks = F.sequence(F.lit(0), F.floor(F.length(part) / 15).cast("int"))
+        noise = lambda digest: F.transform(
+            blocks, lambda k: F.when(k == 0, digest).otherwise(_hash(key, kind + side, digest, k))
+        )
+        each = lambda noise: F.transform(F.split(part, ""), lambda c, i: shift(noise, c, i))
+        return F.array_join(_once(_once(_hash(key, kind + side, turn, by), noise), each), "")
 
-    def rounds(s: Column, turn: Column) -> Column:
-        a = shifted(s["a"], s["b"], turn, "a")
-        return F.struct(a.alias("a"), shifted(s["b"], a, turn, "b").alias("b"))
+    def permuted(letters: Column) -> Column:
+        def rounds(s: Column, turn: Column) -> Column:
+            both = lambda a: F.struct(a.alias("a"), shifted(s["b"], a, turn, "b", letters).alias("b"))
+            return _once(shifted(s["a"], s["b"], turn, "a", letters), both)
+
+        start = F.struct(F.substr(word, F.lit(1), half).alias("a"), F.substr(word, half + 1).alias("b"))
+        return F.aggregate(F.array(*map(F.lit, range(2))), start, rounds, lambda s: F.concat(s["a"], s["b"]))
 
-    start = F.struct(F.substr(word, F.lit(1), half).alias("a"), F.substr(word, half + 1).alias("b"))
-    return F.aggregate(F.array(*map(F.lit, range(2))), start, rounds, lambda s: F.concat(s["a"], s["b"]))
+    return _once(F.when(word.rlike("^[0-9a-f]+$"), 6).otherwise(26), permuted)
 
 
 def luhn_sum(digits: Column) -> Column:
