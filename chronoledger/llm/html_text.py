@@ -5,7 +5,8 @@ the counts of the block around it.  A block's density is its characters per
 tag, lowered the more of them lie in links (Sun, Song and Liao, "DOM based
 content extraction via text density", 2011).  The block whose children have the
 largest sum of densities is the core of the article.  The lowest density on its
-path to the body is the threshold for further parts of the article elsewhere.
+path to the body is the threshold for further parts of the article elsewhere,
+be they sections or single paragraphs.
 The subtree that spans all parts is returned whole, so short paragraphs stay.
 
 Menus, forms, notices, adverts, reader comments and the like are recognised by
@@ -193,13 +194,17 @@ def main_text(page: str | None) -> str:
     nodes = measure(root)
     core = max(nodes, key=lambda n: n.total)
     threshold = min(n.density for n in core.path())
-    chosen = core
-    inside = set(map(id, core.path()))
+    way = list(core.path())
+    # How far up the way from the core to the body each block hangs.
+    place = {id(node): i for i, node in enumerate(way)}
+    farthest = 0
     for node in nodes:
-        # Another part of the article: as dense as the way to the core, and a sum of the same order.
-        if id(node) not in inside and node.density >= threshold and node.total >= core.total / 4:
-            own = set(map(id, node.path()))
-            chosen = next(up for up in chosen.path() if id(up) in own)
+        if id(node) not in place:
+            place[id(node)] = place[id(node.parent)]
+            # Any block as dense as the way to the core is another part of the article, a single paragraph too.
+            if node.density >= threshold:
+                farthest = max(farthest, place[id(node)])
+    chosen = way[farthest]
     chosen = next((up for up in chosen.path() if up.tag == "article"), chosen)
     if chosen.parent is not None and not any(chosen in holder.path() for holder, _ in runs):
         chosen = root
