@@ -34,7 +34,7 @@ TOKEN = re.compile(
     r"|<[!?/][^>]*+>",
     re.S | re.I,
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\b(hidden)\b", re.I)
+ATTRIBUTE = re.compile(r"([^\s=>/\"']++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++)))?")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 BLOCKS = frozenset(
@@ -44,12 +44,17 @@ BLOCKS = frozenset(
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 BOILERPLATE = frozenset("nav footer aside form dialog menu".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog".split())
-# Parts of class names and ids that mark blocks around an article.
+# Class names and ids that mark blocks around an article, alone or put together, as in "cookie-notice".
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside them, as in "site-footer", without making it the name of something else.
+NEUTRAL_NAMES = frozenset(
+    "site global main primary secondary top bottom left right list item items box bar block section area container wrapper slot "
+    "form buttons links icons posts articles stories".split()
+)
 NEVER_BOILERPLATE = frozenset("html body main article".split())
 
 
@@ -81,19 +86,40 @@ def _is_boilerplate(tag: str, attributes: str, parent: Block) -> bool:
     in_article = any(b.tag in ("article", "main") for b in parent.path())
     if tag == "header" and not in_article:
         return True
-    for kind, *values, hidden in ATTRIBUTE.findall(attributes) if attributes else ():
-        value = "".join(values)
-        if hidden or kind.lower() == "role" and value.lower() in BOILERPLATE_ROLES:
-            return True
-        parts = {x.lower() for x in NAME_PART.findall(value)}
-        if kind.lower() != "role" and (parts & BOILERPLATE_NAMES or "header" in parts and not in_article):
+    names = BOILERPLATE_NAMES if in_article else BOILERPLATE_NAMES | {"header"}
+    for kind, *values in ATTRIBUTE.findall(attributes) if attributes else ():
+        kind, value = kind.lower(), "".join(values)
+        if kind == "hidden" or kind == "role" and value.lower() in BOILERPLATE_ROLES:
             return True
+        if kind in ("class", "id"):
+            for name in value.split():
+                # The whole name counts: "has-sidebar" or "share-price" is no sidebar and no share button.
+                parts = {x.lower() for x in NAME_PART.findall(name)} - NEUTRAL_NAMES
+                if parts and parts <= names:
+                    return True
     return False
 
 
+def _keep_articles(blocks: list[Block]) -> None:
+    """Settle which blocks are dropped: those marked themselves or inside a marked one.
+
+    A block around the page's article is never dropped, whatever its name.  Only
+    where another article stands free are those in marked blocks teasers or comments.
+    """
+    articles = [b for b in blocks if b.tag == "article"]
+    if any(not any(up.dropped for up in b.path()) for b in articles):
+        articles = []
+    for article in articles + [b for b in blocks if b.tag == "main"]:
+        for up in article.path():
+            up.dropped = False
+    for b in blocks:
+        b.dropped = b.dropped or b.parent.dropped
+
+
 def read_blocks(page: str) -> tuple[Block, list[tuple[Block, str]]]:
     """The tree of blocks and, in page order, each run of text with the block that holds it."""
     root = node = Block("body", None, False)
+    blocks: list[Block] = []
     runs: list[tuple[Block, str]] = []
     text: list[str] = []
     in_link = False
@@ -102,7 +128,7 @@ def read_blocks(page: str) -> tuple[Block, list[tuple[Block, str]]]:
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             text.clear()
-            if joined and not node.dropped:
+            if joined:
                 runs.append((node, joined))
 
     def add(piece: str) -> None:
@@ -155,10 +181,12 @@ def read_blocks(page: str) -> tuple[Block, list[tuple[Block, str]]]:
                         break
             elif node.tag == "p":
                 node = node.parent
-            node = Block(tag, node, node.dropped or _is_boilerplate(tag, m[4], node))
+            node = Block(tag, node, _is_boilerplate(tag, m[4], node))
+            blocks.append(node)
     add(page[at:])
     end_run()
-    return root, runs
+    _keep_articles(blocks)
+    return root, [(holder, run) for holder, run in runs if not holder.dropped]
 
 
 def measure(root: Block) -> list[Block]:
