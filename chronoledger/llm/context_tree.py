@@ -7,10 +7,12 @@ turns such counts into a probability; context-tree weighting mixes the
 estimates of all depths, each weighted by how well its context has coded the
 training data so far (Willems, Shtarkov and Tjalkens, 1995).
 
-Which contexts exist is decided on a bounded sample of training texts: those
-that hold a fixed share of its bytes, so at most ``MAX_CONTEXTS`` a depth.
-Their counts are gathered from all training texts.  The finished model is one
-table of log-probabilities, small enough for every task.
+Every context that occurs ``LEAST`` times in the training texts is kept, so the
+model grows with the corpus.  Texts are packed into blocks.  Each block sends
+its distinct sequences of ``DEPTH`` + 1 bytes, with their counts, to the part of
+the model that holds their last two context bytes, and gets their probabilities
+back.  Only the contexts of up to one byte are known everywhere; what they
+weigh against longer ones is judged by the codes of two-byte contexts.
 
 Beside it, each text gets a unigram score over words as a base line.  Word
 counts cover the whole corpus and are exchanged by hash, in packed form.  Words
@@ -21,6 +23,7 @@ text, which keeps them from piling up anywhere.
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,13 +33,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronoledger.llm.common import id_remainder, stored
-from chronoledger.llm.textblocks import WHITE_SPACE, dealt, joined, text_groups, word_hashes
+from chronoledger.llm.textblocks import WHITE_SPACE, dealt, joined, mixed, text_groups, word_hashes
 from chronoledger.sources.tables import read_table
 
 DEPTH = 6
-MAX_CONTEXTS = 16_384
+LEAST = 8
 SAMPLE_DOCS = 4_000
-SAMPLE_BYTES = 16_000_000
+#: The larger a block, the fewer distinct sequences it has to send for each byte.
+BLOCK_BYTES = 16_000_000
+#: Sequences whose probabilities are computed at a time.
+MODEL_STEP = 250_000
 EXCHANGE_CHARS = 24_000_000
 SCORE_SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -45,92 +51,123 @@ SCORE_SCHEMA = (
 END = np.uint64(0x5EED0FE2D0C5)
 
 
-class ContextTree:
-    """Contexts of up to ``DEPTH`` bytes as a tree of numbered nodes; node 0 is the empty context."""
-
-    def __init__(self, sample: np.ndarray, max_contexts: int = MAX_CONTEXTS) -> None:
-        least = max(2, -(-len(sample) // max_contexts))
-        self.parent = [-1]
-        self.children = np.zeros((1, 256), dtype=np.int32)
-        node = np.zeros(len(sample), dtype=np.int64)
-        level = np.array([0])
-        for depth in range(1, DEPTH + 1):
-            before = np.r_[np.zeros(min(depth, len(sample)), dtype=np.uint8), sample[: max(0, len(sample) - depth)]]
-            alive = np.isin(node, level)
-            keys, counts = np.unique(node[alive] * 256 + before[alive], return_counts=True)
-            keys = keys[counts >= least]
-            new = len(self.parent) + np.arange(len(keys))
-            self.children = np.vstack([self.children, np.zeros((len(keys), 256), dtype=np.int32)])
-            self.children[keys // 256, keys % 256] = new
-            self.parent += (keys // 256).tolist()
-            step = self.children[node, before]
-            node = np.where(alive & (step > 0), step, node)
-            level = new
-        self.parent = np.array(self.parent)
-
-    def contexts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The deepest known context at each byte; zeros stand before the start of a text."""
-        node = np.zeros(len(data), dtype=np.int32)
-        open_ = np.ones(len(data), dtype=bool)
-        starts = offsets[:-1][np.diff(offsets) > 0]
-        flat = self.children.ravel()
-        for depth in range(1, DEPTH + 1):
-            before = np.empty_like(data)
-            before[:depth] = 0
-            before[depth:] = data[: len(data) - depth]
-            for i in range(depth):
-                at = starts + i
-                before[at[at < len(data)]] = 0
-            step = flat.take(node * 256 + before)
-            open_ &= step > 0
-            np.copyto(node, step, where=open_)
-        return node
-
-    def log_probabilities(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the weighted probability of each byte in each context, from byte counts by deepest context."""
-        totals = counts.astype(np.float64)
-        for node in range(len(self.parent) - 1, 0, -1):
-            totals[self.parent[node]] += totals[node]
-        # Branch counts of the 255 binary decisions: node 1 is the first bit, its children 2 and 3, and so on.
-        branch = np.concatenate([np.zeros((len(totals), 256)), totals], 1)
-        for i in range(255, 0, -1):
-            branch[:, i] = branch[:, 2 * i] + branch[:, 2 * i + 1]
-        zeros, ones = branch[:, 2:512:2], branch[:, 3:512:2]
-        own = _log_kt(zeros, ones)
-        # Weighted code of the contexts below; a context without any is a leaf and answers alone.
-        below = np.zeros_like(own)
-        inner = np.zeros(len(totals), dtype=bool)
-        rest0, rest1 = zeros.copy(), ones.copy()
-        weighted = own.copy()
-        share = np.ones_like(own)
-        for node in range(len(self.parent) - 1, -1, -1):
-            if inner[node]:
-                # Occurrences under no known longer context are coded as one more child.
-                deeper = below[node] + _log_kt(np.maximum(rest0[node], 0), np.maximum(rest1[node], 0))
-                weighted[node] = np.logaddexp(own[node], deeper) - math.log(2)
-                share[node] = np.exp(own[node] - np.logaddexp(own[node], deeper))
-            if node:
-                up = self.parent[node]
-                inner[up] = True
-                below[up] += weighted[node]
-                rest0[up] -= zeros[node]
-                rest1[up] -= ones[node]
-        one = np.empty_like(own)
-        for node in range(len(self.parent)):
-            estimate = (ones[node] + 0.5) / (zeros[node] + ones[node] + 1)
-            if node:
-                up = self.parent[node]
-                # From the root down: each context passes on its share of weight to the longer one.
-                seen = (zeros[node] + ones[node]) > 0
-                estimate = np.where(seen, estimate, one[up])
-                one[node] = share[up] * one[up] + (1 - share[up]) * estimate
+def sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte with the ``DEPTH`` bytes before it as one number: nearest byte first, the byte itself last.
+
+    Zeros stand before the start of a text.
+    """
+    out = data.astype(np.uint64)
+    starts = offsets[:-1][np.diff(offsets) > 0]
+    for depth in range(1, DEPTH + 1):
+        before = np.zeros_like(data)
+        before[depth:] = data[: max(0, len(data) - depth)]
+        for i in range(depth):
+            at = starts + i
+            before[at[at < len(data)]] = 0
+        out |= before.astype(np.uint64) << np.uint64(8 * (DEPTH + 1 - depth))
+    return out
+
+
+def _deeper_code(own: np.ndarray, below: np.ndarray, rest0: np.ndarray, rest1: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A context's weighted code and its own estimate's share of it; ``rest`` lies under no known longer context."""
+    both = np.logaddexp(own, below + _log_kt(rest0, rest1))
+    return both - math.log(2), np.exp(own - both)
+
+
+class ShortContexts:
+    """Probabilities of a one bit at the 255 decisions of a byte after each single byte, and their shares of weight."""
+
+    def __init__(self, cells: np.ndarray, counts: np.ndarray) -> None:
+        """``cells`` are the last byte, the one before it and the next byte as one number."""
+        zeros, ones, below, rest0, rest1 = (np.zeros((256, 255)) for _ in range(5))
+        for last in np.unique(cells >> 16).tolist():
+            mine = cells >> 16 == last
+            longer, of = np.unique(cells[mine] >> 8, return_inverse=True)
+            totals = np.zeros((len(longer), 256))
+            totals[of, cells[mine] & 255] = counts[mine]
+            z, o = _branches(totals)
+            known = totals.sum(1) >= LEAST
+            zeros[last], ones[last], rest0[last], rest1[last] = z.sum(0), o.sum(0), z[~known].sum(0), o[~known].sum(0)
+            below[last] = _log_kt(z[known], o[known]).sum(0)
+        weighted, self.share = _deeper_code(_log_kt(zeros, ones), below, rest0, rest1)
+        zero, one = zeros.sum(0), ones.sum(0)
+        _, share = _deeper_code(_log_kt(zero, one), weighted.sum(0), np.zeros(255), np.zeros(255))
+        root = (one + 0.5) / (zero + one + 1)
+        self.one = share * root + (1 - share) * np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), root)
+
+
+def _branches(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each branch of the 255 binary decisions was taken: first bit first, then its two followers, and so on."""
+    branch = np.concatenate([np.zeros_like(totals), totals], 1)
+    for i in range(255, 0, -1):
+        branch[:, i] = branch[:, 2 * i] + branch[:, 2 * i + 1]
+    return branch[:, 2:512:2], branch[:, 3:512:2]
+
+
+def log_probabilities(found: np.ndarray, counts: np.ndarray, short: ShortContexts) -> np.ndarray:
+    """log10 of the weighted probability of the last byte of each sequence.
+
+    ``found`` is sorted and holds all sequences that share their last two context
+    bytes with any of its own; ``counts`` tells how often each occurs in training.
+    """
+    # Distinct pairs of context and byte for each depth from DEPTH to 2, and where the longer ones lie among them.
+    pairs, numbers, up = [found], [counts.astype(np.float64)], []
+    for _ in range(DEPTH - 2):
+        values, of = np.unique(pairs[-1] >> np.uint64(16) << np.uint64(8) | pairs[-1] & np.uint64(255), return_inverse=True)
+        pairs.append(values)
+        up.append(of)
+        numbers.append(np.bincount(of, weights=numbers[-1], minlength=len(values)))
+    known = []
+    for values, n in zip(pairs, numbers):
+        first = np.r_[True, values[1:] >> np.uint64(8) != values[:-1] >> np.uint64(8)]
+        known.append((np.add.reduceat(n, np.flatnonzero(first)) >= LEAST)[np.cumsum(first) - 1])
+    has_longer = [np.zeros(len(found), dtype=bool)]
+    for i, of in enumerate(up):
+        # Whether any longer context is known holds for the whole context, not only for one byte after it.
+        own = np.bincount(of, weights=known[i], minlength=len(pairs[i + 1])) > 0
+        first = np.r_[True, pairs[i + 1][1:] >> np.uint64(8) != pairs[i + 1][:-1] >> np.uint64(8)]
+        has_longer.append(np.logical_or.reduceat(own, np.flatnonzero(first))[np.cumsum(first) - 1])
+
+    logs = np.zeros(len(found))
+    for level in range(8):
+        starts, groups, zeros, ones, shares = [], [], [], [], []
+        below = probability = np.zeros(0)
+        for i, (values, n) in enumerate(zip(pairs, numbers)):
+            decision = values >> np.uint64(8 - level)
+            # The byte's leading bits only; its context stays whole.
+            first = np.r_[True, decision[1:] != decision[:-1]]
+            start, group = np.flatnonzero(first), np.cumsum(first) - 1
+            bit = (values >> np.uint64(7 - level) & np.uint64(1)).astype(bool)
+            one = np.add.reduceat(n * bit, start)
+            zero = np.add.reduceat(n, start) - one
+            own = _log_kt(zero, one)
+            weighted, share = own, np.ones(len(start))
+            if i:
+                # Longer contexts hand their codes and counts to the decision they extend.
+                to, keep = group[up[i - 1][starts[-1]]], known[i - 1][starts[-1]]
+                total = lambda x: np.bincount(to[keep], weights=x[keep], minlength=len(start))
+                mixed_code, mixed_share = _deeper_code(own, total(below), zero - total(zeros[-1]), one - total(ones[-1]))
+                inner = has_longer[i][start]
+                weighted, share = np.where(inner, mixed_code, own), np.where(inner, mixed_share, 1.0)
+            below = weighted
+            for column, x in zip((starts, groups, zeros, ones, shares), (start, group, zero, one, share)):
+                column.append(x)
+        # From the shortest context down: each passes on its share of weight to the longer one.
+        for i in range(len(pairs) - 1, -1, -1):
+            start = starts[i]
+            if i == len(pairs) - 1:
+                last = (pairs[i][start] >> np.uint64(16)).astype(np.int64)
+                node = (1 << level) + (pairs[i][start] & np.uint64(255)).astype(np.int64) // (1 << 8 - level) - 1
+                above, share = short.one[last, node], short.share[last, node]
             else:
-                one[node] = estimate
-        logs = np.zeros((len(totals), 512))
-        for i in range(1, 256):
-            logs[:, 2 * i] = logs[:, i] + np.log10(1 - one[:, i - 1])
-            logs[:, 2 * i + 1] = logs[:, i] + np.log10(one[:, i - 1])
-        return logs[:, 256:].astype(np.float32)
+                to = groups[i + 1][up[i][start]]
+                above, share = probability[to], shares[i + 1][to]
+            seen = zeros[i] + ones[i]
+            estimate = np.where(seen > 0, (ones[i] + 0.5) / (seen + 1), above)
+            probability = np.where(known[i][start], share * above + (1 - share) * estimate, above)
+        of_each = probability[groups[0]]
+        logs += np.log10(np.where(found >> np.uint64(7 - level) & np.uint64(1), of_each, 1 - of_each))
+    return logs
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -148,37 +185,113 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1)
 
 
-def grow_tree(train: DataFrame, rows: int) -> tuple[ContextTree, np.ndarray]:
-    """The tree's shape and the hashes of frequent words, both from a bounded sample."""
+def frequent_words(train: DataFrame, rows: int) -> np.ndarray:
+    """Hashes of words that a bounded sample shows to be frequent."""
     share = min(1.0, SAMPLE_DOCS / max(1, rows))
     sample = train.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("text").collect()
-    column = pa.array([r.text for r in sample], pa.string())
-    data, words = [np.zeros(0, dtype=np.uint8)], [np.array([END])]
-    for _, raw, offsets in text_groups(column):
-        data.append(raw)
+    words = [np.array([END])]
+    for _, raw, offsets in text_groups(pa.array([r.text for r in sample], pa.string())):
         hashes, at = word_hashes(raw, offsets, WHITE_SPACE)
         words += [np.unique(hashes[a:b]) for a, b in zip(at[:-1], at[1:])]
     values, counts = np.unique(np.concatenate(words), return_counts=True)
-    frequent = np.union1d(values[counts > max(2, len(sample) // 200)], [END])
-    return ContextTree(np.concatenate(data)[:SAMPLE_BYTES]), frequent
-
-
-def _byte_counts(train: DataFrame, tree) -> np.ndarray:
-    """How often each byte follows each deepest context in all training texts."""
-    cells = len(tree.value.parent) * 256
+    return np.union1d(values[counts > max(2, len(sample) // 200)], [END])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in blocks of about ``BLOCK_BYTES``, each compressed and with a number of its own."""
+    for batch in batches:
+        for first, _, offsets in text_groups(batch.column(2), BLOCK_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch.slice(first, len(offsets) - 1))
+            number = int.from_bytes(os.urandom(8), "big") >> 1
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "rows"])
+
+
+def _unpack(rows: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows).read_next_batch()
+
+
+def _merged(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of sorted arrays in ascending order, and the place of each given value among them."""
+    values = np.concatenate(runs)
+    # The stable sort makes use of the order that the runs already have.
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    of = np.empty(len(values), dtype=np.int32)
+    of[order] = np.cumsum(new, dtype=np.int32) - 1
+    return values[new], of
+
+
+def _block_sequences(rows: pa.RecordBatch, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct sequences in ascending order, their counts in training rows, their parts, and their order by part."""
+    learn = rows.column(1).to_numpy(zero_copy_only=False).astype(bool)
+    runs, taught = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+    for first, data, offsets in text_groups(rows.column(2), 4 << 20):
+        teaches = np.repeat(learn[first : first + len(offsets) - 1], np.diff(offsets))
+        keys, n = np.unique(sequences(data, offsets) << np.uint64(1) | teaches, return_counts=True)
+        runs.append(keys >> np.uint64(1))
+        taught.append(np.where(keys & np.uint64(1), n, 0))
+    found, of = _merged(runs)
+    counts = np.bincount(of, weights=np.concatenate(taught), minlength=len(found))
+    part = (mixed(found >> np.uint64(8 * (DEPTH - 1))) % np.uint64(parts)).astype(np.int64)
+    return found, counts, part, np.argsort(part, kind="stable")
+
+
+def _short_contexts(blocks: DataFrame) -> ShortContexts:
+    """The contexts of up to one byte, from the counts of all runs of three bytes in training texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, dtype=np.int64)
+        total = np.zeros(1 << 24, dtype=np.int64)
         for batch in batches:
-            for _, data, offsets in text_groups(batch.column(0)):
-                total += np.bincount(tree.value.contexts(data, offsets).astype(np.int64) * 256 + data, minlength=cells)
+            for packed in batch.column(1):
+                rows = _unpack(packed.as_py())
+                for _, data, offsets in text_groups(rows.filter(rows.column(1)).column(2)):
+                    found = sequences(data, offsets)
+                    cells = found >> np.uint64(8 * (DEPTH - 1)) << np.uint64(8) | found & np.uint64(255)
+                    values, n = np.unique(cells.astype(np.int64), return_counts=True)
+                    total[values] += n
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["cell", "n"])
 
-    sums = train.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(cells, dtype=np.int64)
-    counts[sums["cell"].to_numpy(dtype=np.int64)] = sums["n"].to_numpy(dtype=np.int64)
-    return counts.reshape(-1, 256)
+    sums = blocks.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    return ShortContexts(sums["cell"].to_numpy(dtype=np.int64), sums["n"].to_numpy(dtype=np.int64))
+
+
+def _sequence_logs(blocks: DataFrame, short, parts: int) -> DataFrame:
+    """(block, part, logs): log-probabilities of each block's distinct sequences, in ascending order within a part."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found, counts, part, order = _block_sequences(_unpack(packed.as_py()), parts)
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                for p in np.flatnonzero(np.diff(cuts)).tolist():
+                    mine = order[cuts[p] : cuts[p + 1]]
+                    # Steps between neighbours are small numbers, which compress well.
+                    steps = np.diff(found[mine], prepend=np.uint64(0))
+                    packs = [pa.array([x.tobytes()], pa.binary()) for x in (steps, counts[mine].astype(np.int32))]
+                    yield pa.RecordBatch.from_arrays([pa.array([p]), pa.array([block]), *packs], names=["part", "block", "steps", "counts"])
+
+    def meet(rows: pd.DataFrame) -> pd.DataFrame:
+        sent = [np.cumsum(np.frombuffer(x, dtype=np.uint64), dtype=np.uint64) for x in rows["steps"]]
+        found, of = _merged(sent)
+        counts = np.bincount(of, weights=joined(rows, "counts", np.int32))
+        # Steps end where the last two context bytes change.
+        pair = found >> np.uint64(8 * (DEPTH - 1))
+        edges = np.r_[np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]]), len(found)]
+        logs, at = np.empty(len(found), dtype=np.float32), 0
+        while at < len(found):
+            end = edges[max(np.searchsorted(edges, at + MODEL_STEP, side="right") - 1, np.searchsorted(edges, at, side="right"))]
+            logs[at:end] = log_probabilities(found[at:end], counts[at:end], short.value)
+            at = end
+        cuts = np.cumsum([len(x) for x in sent])[:-1]
+        return pd.DataFrame({"block": rows["block"], "part": rows["part"], "logs": [logs[x].tobytes() for x in np.split(of, cuts)]})
+
+    sent = blocks.mapInArrow(send, "part bigint, block bigint, steps binary, counts binary")
+    return sent.groupBy("part").applyInPandas(meet, "block bigint, part bigint, logs binary")
 
 
 def _word_statistics(docs: DataFrame, frequent, exchanges: int) -> DataFrame:
@@ -282,38 +395,52 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     rows = docs.select("doc_id", (~F.coalesce(held_out, F.lit(False))).alias("learn"), "text")
     train = rows.where("learn")
     size = rows.agg(F.count("*"), F.sum(F.col("learn").cast("long")), F.sum(F.length("text"))).first()
-    shape, words = grow_tree(train, size[1] or 0)
-    tree, frequent = spark.sparkContext.broadcast(shape), spark.sparkContext.broadcast(words)
-    model = spark.sparkContext.broadcast(shape.log_probabilities(_byte_counts(train, tree)).ravel())
-
-    statistics = stored(spark, _word_statistics(rows.where("doc_id is not null"), frequent, (size[2] or 0) // EXCHANGE_CHARS + 1), "words")
+    parts = (size[2] or 0) // EXCHANGE_CHARS + 1
+    words = frequent_words(train, size[1] or 0)
+    frequent = spark.sparkContext.broadcast(words)
+    # Stored, as a block must keep its number.
+    blocks = stored(spark, rows.mapInArrow(_pack, "block bigint, rows binary"), "blocks")
+    answers = _sequence_logs(blocks, spark.sparkContext.broadcast(_short_contexts(blocks)), parts)
+
+    statistics = stored(spark, _word_statistics(rows.where("doc_id is not null"), frequent, parts), "words")
     totals = statistics.where("kind = 'all'").agg(F.sum("n"), F.sum("x")).first()
     n_train, n_distinct = int(totals[0] or 0), int(totals[1] or 0)
     # One row for each frequent word, of which a bounded sample can hold a bounded number.
     counted = {r.key: r.n for r in statistics.where("kind = 'word'").collect()}
     counts = spark.sparkContext.broadcast(np.array([counted.get(int(w), 0) for w in words.view(np.int64)], dtype=np.int64))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in text_groups(batch.column(2)):
-                n = len(offsets) - 1
-                text = np.repeat(np.arange(n), np.diff(offsets))
-                bits = model.value.take(tree.value.contexts(data, offsets).astype(np.int64) * 256 + data)
-                hashes, at = word_hashes(data, offsets, WHITE_SPACE)
-                of = np.repeat(np.arange(n), np.diff(at))
-                place = np.minimum(np.searchsorted(frequent.value, hashes), len(frequent.value) - 1)
-                common = frequent.value[place] == hashes
-                seen = counts.value[place[common]]
-                end = counts.value[np.searchsorted(frequent.value, END)]
-                columns = [
-                    batch.column(0).slice(first, n), pa.array(~batch.column(1).slice(first, n).to_numpy(zero_copy_only=False)),
-                    pa.array(np.diff(at) + 1), pa.array(np.bincount(of[common], weights=seen > 0, minlength=n).astype(np.int64) + (end > 0)),
-                    pa.array(np.bincount(of[common], weights=np.log10(seen + 1), minlength=n) + np.log10(end + 1)),
-                    pa.array(np.bincount(text, weights=bits, minlength=n)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "known", "logs", "score"])
-
-    scored = rows.mapInArrow(score, "doc_id bigint, held_out boolean, n_tokens bigint, known bigint, logs double, score double")
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        batch = _unpack(block.column("rows")[0].as_py())
+        found, _, _, order = _block_sequences(batch, parts)
+        logs = np.empty(len(found), dtype=np.float32)
+        logs[order] = np.frombuffer(b"".join(answered.sort_by("part").column("logs").to_pylist()), dtype=np.float32)
+        out = []
+        for first, data, offsets in text_groups(batch.column(2)):
+            n = len(offsets) - 1
+            text = np.repeat(np.arange(n), np.diff(offsets))
+            # Looked up in ascending order, which keeps to neighbouring memory.
+            asked = sequences(data, offsets)
+            ascending = np.argsort(asked)
+            bits = np.empty(len(asked), dtype=np.float32)
+            bits[ascending] = logs[np.searchsorted(found, asked[ascending])]
+            hashes, at = word_hashes(data, offsets, WHITE_SPACE)
+            of = np.repeat(np.arange(n), np.diff(at))
+            place = np.minimum(np.searchsorted(frequent.value, hashes), len(frequent.value) - 1)
+            common = frequent.value[place] == hashes
+            seen = counts.value[place[common]]
+            end = counts.value[np.searchsorted(frequent.value, END)]
+            columns = [
+                batch.column(0).slice(first, n), pa.array(~batch.column(1).slice(first, n).to_numpy(zero_copy_only=False)),
+                pa.array(np.diff(at) + 1), pa.array(np.bincount(of[common], weights=seen > 0, minlength=n).astype(np.int64) + (end > 0)),
+                pa.array(np.bincount(of[common], weights=np.log10(seen + 1), minlength=n) + np.log10(end + 1)),
+                pa.array(np.bincount(text, weights=bits, minlength=n)),
+            ]
+            out.append(pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "known", "logs", "score"]))
+        return pa.Table.from_batches(out)
+
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, "doc_id bigint, held_out boolean, n_tokens bigint, known bigint, logs double, score double"
+    )
     rare = statistics.where("kind = 'doc'").select(F.col("key").alias("doc_id"), F.col("n").alias("rare"), F.col("x").alias("rare_logs"))
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(n_train + n_distinct + 1)
     return scored.join(rare, "doc_id", "left").select(
