@@ -2,7 +2,8 @@
 
 Every function here takes ``(spark, root)`` -- a session and the folder holding
 the RAW logs and control tables -- and returns the job's result as a
-DataFrame.  Dates are pinned: ``as_of`` 2025-01-01 and ``run_ts``
+DataFrame.  States, histories and marts are also published under lasting names
+(:func:`chronoledger.sources.workspace.store_of`).  Dates are pinned: ``as_of`` 2025-01-01 and ``run_ts``
 2025-01-01 02:00:00, the time of the run following the last loaded batch.
 """
 
@@ -28,56 +29,56 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 
 # -- current state -----------------------------------------------------------
 def merge_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).customers_state
+    return published(_wh(spark, root).customers_state, root, "state_customers")
 
 
 def merge_customers_guarded(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).state(CUSTOMERS, guard_stale=True)
+    return published(_wh(spark, root).state(CUSTOMERS, guard_stale=True), root, "state_customers_guarded")
 
 
 def merge_subscriptions(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).subscriptions_state
+    return published(_wh(spark, root).subscriptions_state, root, "state_subscriptions")
 
 
 def merge_billing_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).invoices_state
+    return published(_wh(spark, root).invoices_state, root, "state_billing_invoices")
 
 
 def merge_payment_methods(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).payment_methods_state
+    return published(_wh(spark, root).payment_methods_state, root, "state_payment_methods")
 
 
 def merge_support_tickets(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).support_tickets_state
+    return published(_wh(spark, root).support_tickets_state, root, "state_support_tickets")
 
 
 def merge_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).purchases_state
+    return published(_wh(spark, root).purchases_state, root, "state_purchases")
 
 
 def merge_usage_events(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).usage_events_state
+    return published(_wh(spark, root).usage_events_state, root, "state_usage_events")
 
 
 def merge_usage_events_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).state(USAGE_EVENTS, dedupe=True)
+    return published(_wh(spark, root).state(USAGE_EVENTS, dedupe=True), root, "state_usage_events_dedup")
 
 
 # -- history -----------------------------------------------------------------
 def snapshot_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).customers_history
+    return published(_wh(spark, root).customers_history, root, "history_customers")
 
 
 def snapshot_subscriptions(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).subscriptions_history
+    return published(_wh(spark, root).subscriptions_history, root, "history_subscriptions")
 
 
 def snapshot_payment_methods(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).payment_methods_history
+    return published(_wh(spark, root).payment_methods_history, root, "history_payment_methods")
 
 
 def snapshot_support_tickets(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).support_tickets_history
+    return published(_wh(spark, root).support_tickets_history, root, "history_support_tickets")
 
 
 def close_removed_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -121,27 +122,27 @@ def dim_customer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_subscription(spark: SparkSession, root: str) -> DataFrame:
-    return published(_wh(spark, root).dim_subscription, "dim_subscription")
+    return published(_wh(spark, root).dim_subscription, root, "dim_subscription")
 
 
 def dim_support_ticket(spark: SparkSession, root: str) -> DataFrame:
-    return published(_wh(spark, root).dim_support_ticket, "dim_support_ticket")
+    return published(_wh(spark, root).dim_support_ticket, root, "dim_support_ticket")
 
 
 def fct_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return published(_wh(spark, root).fct_purchases, "fct_purchases")
+    return published(_wh(spark, root).fct_purchases, root, "fct_purchases")
 
 
 def fct_billing_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return published(_wh(spark, root).fct_billing_invoices, "fct_billing_invoices")
+    return published(_wh(spark, root).fct_billing_invoices, root, "fct_billing_invoices")
 
 
 def fct_billing_invoices_true_pit(spark: SparkSession, root: str) -> DataFrame:
-    return published(_wh(spark, root).fct_billing_invoices_true_pit, "fct_billing_invoices_true_pit")
+    return published(_wh(spark, root).fct_billing_invoices_true_pit, root, "fct_billing_invoices_true_pit")
 
 
 def fct_usage_events(spark: SparkSession, root: str) -> DataFrame:
-    return published(_wh(spark, root).fct_usage_events, "fct_usage_events")
+    return published(_wh(spark, root).fct_usage_events, root, "fct_usage_events")
 
 
 # -- reports -----------------------------------------------------------------

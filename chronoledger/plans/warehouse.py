@@ -13,9 +13,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chronoledger.operators.history import history_from_log
-from chronoledger.operators.merge import merge_insert_only, merge_upsert
+from chronoledger.operators.merge import BATCH, merge_insert_only, merge_upsert
 from chronoledger.plans import marts, staging
 from chronoledger.sources.tables import read_raw_log, read_table
 from chronoledger.sources.workspace import published
@@ -38,17 +39,22 @@ class Warehouse:
     """All layers of the warehouse over the RAW logs in ``root``.
 
     ``as_of`` pins "today" for ages and open periods; ``run_ts`` is the run's
-    start time, used for marks and open timeline spans.
+    start time, used for marks and open timeline spans.  With ``loaded_before``,
+    the RAW logs end before that time, as they did then.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, run_ts: str = DEFAULT_RUN_TS):
+    def __init__(
+        self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, run_ts: str = DEFAULT_RUN_TS, loaded_before: str | None = None
+    ):
         self.spark = spark
         self.root = root
         self.as_of = as_of
         self.run_ts = run_ts
+        self.loaded_before = loaded_before
 
     def raw(self, spec: TableSpec) -> DataFrame:
-        return read_raw_log(self.spark, self.root, spec)
+        log = read_raw_log(self.spark, self.root, spec)
+        return log if self.loaded_before is None else log.where(F.col(BATCH) < F.lit(self.loaded_before).cast("timestamp_ntz"))
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -145,7 +151,7 @@ class Warehouse:
     def dim_customer_table(self) -> DataFrame:
         """The customer dimension as a stored table, for joins: next to a scan of its own,
         Spark can split the facts of a very active customer over several tasks."""
-        return published(self.dim_customer, "dim_customer")
+        return published(self.dim_customer, self.root, "dim_customer")
 
     @cached_property
     def dim_subscription(self) -> DataFrame:

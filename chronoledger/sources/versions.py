@@ -26,18 +26,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below a path; none if it doesn't exist."""
+    hpath, fs = _fs(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()) if fs.exists(hpath) else []
+
+
+def started_versions(spark: SparkSession, table_root: str) -> list[int]:
+    """Numbers of all versions of a table, ascending, also those whose writer broke off."""
+    return sorted(int(n[len(VERSION_PREFIX):]) for n in subfolders(spark, table_root) if n.startswith(VERSION_PREFIX))
+
+
 def committed_versions(spark: SparkSession, table_root: str) -> list[int]:
     """Numbers of the committed versions of a table, ascending."""
-    hpath, fs = _fs(spark, table_root)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+    return [v for v in started_versions(spark, table_root) if path_exists(spark, version_path(table_root, v) + "/_SUCCESS")]
 
 
 def version_path(table_root: str, n: int) -> str:

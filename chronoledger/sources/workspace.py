@@ -12,9 +12,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from hashlib import md5
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chronoledger.sources.publication import Store
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -32,16 +35,20 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def _local_path(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, for one run of ``job``."""
-    root = shared_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(_local_path(shared_root(spark)), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def store_of(spark: SparkSession, root: str) -> Store:
+    """Where the tables derived from the folder ``root`` are published: the same place in every run."""
+    return Store(spark, os.path.join(_local_path(shared_root(spark)), f"warehouse-{md5(root.encode()).hexdigest()[:12]}"))
 
 
-def published(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written whole as a new table and read back."""
-    path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def published(df: DataFrame, root: str, name: str) -> DataFrame:
+    """``df`` published as the table ``name`` of the folder ``root``, in place of the last one, and read back."""
+    return store_of(df.sparkSession, root).replace({name: df})[name]
