@@ -35,7 +35,7 @@ from chronoledger.sources.loads import read_loads
 from chronoledger.sources.publication import SETTLED, Entry, Store, n_rows, part_of
 from chronoledger.sources.tables import read_table
 from chronoledger.sources.workspace import new_run_folder, store_of
-from chronoledger.specs import ALL_SPECS, SPECS_BY_NAME, TableSpec
+from chronoledger.specs import ALL_SPECS, MONEY, QUANTITY, SPECS_BY_NAME, TableSpec
 
 LEDGER = "run_ledger"
 CHECKS = "check_results"
@@ -59,7 +59,7 @@ def _history_part(spec: TableSpec, store: Store):
     return F.when(F.col(VALID_TO).isNull(), part_of(spec.key, store.parts)).otherwise(SETTLED)
 
 
-def _side_by_side(tasks: list) -> list:
+def side_by_side(tasks: list) -> list:
     """Results of small Spark jobs that need not wait for each other."""
     with ThreadPoolExecutor(len(ALL_SPECS)) as pool:
         return list(pool.map(lambda task: task(), tasks))
@@ -69,7 +69,7 @@ def start_store(store: Store, wh: Warehouse) -> None:
     """Publish the states and histories of a warehouse as the ones to continue from; earlier ones are replaced."""
     write = lambda spec: lambda: store.write_parts(state_name(spec), wh.state(spec), part_of(spec.key, store.parts))
     write_history = lambda spec: lambda: store.write_parts(history_name(spec), wh.history(spec), _history_part(spec, store))
-    entries = _side_by_side([write(s) for s in ALL_SPECS] + [write_history(s) for s in ALL_SPECS if s.history])
+    entries = side_by_side([write(s) for s in ALL_SPECS] + [write_history(s) for s in ALL_SPECS if s.history])
     store.publish(added=sum(entries, []), dropped=[LEDGER, *map(state_name, ALL_SPECS), *map(history_name, ALL_SPECS)])
 
 
@@ -103,7 +103,13 @@ def _apply_batch(store: Store, published: list[Entry], changes: DataFrame, spec:
 
 
 # -- all pending runs ----------------------------------------------------------
-def _refuse_late_files(files: DataFrame, ledger: DataFrame) -> None:
+def files_of_runs(files: DataFrame) -> DataFrame:
+    """Landed files of known tables with the day of the run that landed them."""
+    known = files.where(F.col("table_name").isin(*SPECS_BY_NAME))
+    return known.select("path", "table_name", "body", F.col("landed_at").cast("date").cast("timestamp_ntz").alias(RUN))
+
+
+def refuse_late_files(files: DataFrame, ledger: DataFrame) -> None:
     last = ledger.groupBy("table_name").agg(F.max("run_date").alias("last"))
     late = files.join(last, "table_name").where(F.col(RUN).cast("date") <= F.col("last")).select("path").first()
     if late:
@@ -120,13 +126,12 @@ def apply_landed_runs(files: DataFrame, store: Store, raw_root: str, as_of: str
     nothing is written.
     """
     spark = store.spark
-    known = files.where(F.col("table_name").isin(*SPECS_BY_NAME))
-    known = known.select("path", "table_name", "body", F.col("landed_at").cast("date").cast("timestamp_ntz").alias(RUN))
+    known = files_of_runs(files)
     loaded, ledger = read_loads(spark, raw_root, LOADED_FILES), store.read(LEDGER)
     new = known if loaded is None else known.join(loaded.select("path"), "path", "left_anti")
     if not new.select("path").isEmpty():
         if ledger is not None:
-            _refuse_late_files(new, ledger)
+            refuse_late_files(new, ledger)
         load_change_files(new, raw_root, run_col=RUN)
         loaded = read_loads(spark, raw_root, LOADED_FILES)
 
@@ -154,7 +159,7 @@ def apply_landed_runs(files: DataFrame, store: Store, raw_root: str, as_of: str
             return _apply_batch(store, published, changes, spec, run)
 
         replaced, added, lines = [], [], []
-        for batch, (old, more, counts) in zip(mine, _side_by_side([lambda b=b: apply(b) for b in mine])):
+        for batch, (old, more, counts) in zip(mine, side_by_side([lambda b=b: apply(b) for b in mine])):
             replaced, added = replaced + old, added + more
             sizes[batch.table_name] += counts["n_inserted"]
             lines.append((run_date, batch.table_name, batch.n_files, batch.n_accepted, batch.n_rejected,
@@ -167,6 +172,18 @@ def apply_landed_runs(files: DataFrame, store: Store, raw_root: str, as_of: str
     return spark.createDataFrame([], LEDGER_SCHEMA) if found is None else found
 
 
+def current_rows(store: Store) -> DataFrame:
+    """The published states of all tables in common columns: ``table_name, key, customer_id, cursor, status, value``."""
+    parts = []
+    for spec in ALL_SPECS:
+        value = next((c.name for c in spec.columns if c.kind in (MONEY, QUANTITY)), None)
+        status = F.col("status") if "status" in spec.column_names else F.lit(None)
+        parts.append(store.read(state_name(spec)).select(
+            F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("key"), "customer_id", F.col(spec.cursor).alias("cursor"),
+            status.cast("string").alias("status"), (F.col(value) if value else F.lit(None)).cast("decimal(12,2)").alias("value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # -- marts ---------------------------------------------------------------------
 def publish_marts(store: Store, states: dict[str, DataFrame], histories: dict[str, DataFrame], as_of: str) -> dict[str, DataFrame]:
     """Build the six marts and publish them together; returns them read back, with the staging models."""
@@ -188,7 +205,7 @@ def publish_marts(store: Store, states: dict[str, DataFrame], histories: dict[st
         "fct_billing_invoices": marts.fct_billing_invoices(models["stg_billing_invoices"], customers),
         "fct_usage_events": marts.fct_usage_events(models["stg_usage_events"], customers),
     }
-    entries += sum(_side_by_side([lambda n=n, m=m: store.write(n, m) for n, m in others.items()]), [])
+    entries += sum(side_by_side([lambda n=n, m=m: store.write(n, m) for n, m in others.items()]), [])
     store.publish(entries)
     return models | {name: store.read(name, entries=entries) for name in ("dim_customer", *others)}
 

@@ -108,8 +108,12 @@ class Store:
         whole = {*dropped, *(e.name for e in replaced if e.part is None)}
         gone = {(e.name, e.part) for e in replaced if e.part != SETTLED}
         kept = [e for e in self.entries() if e.name not in whole and (e.name, e.part) not in gone]
+        entries = kept + new
+        filled = {e.name for e in entries if e.n_rows}
+        # An empty folder is only needed to know the columns of a table without rows.
+        entries = [tuple(e) for e in entries if e.n_rows or e.name not in filled]
         started = started_versions(self.spark, self._manifests)
-        rows = self.spark.createDataFrame([tuple(e) for e in kept + new], MANIFEST_SCHEMA)
+        rows = self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
         rows.coalesce(1).write.parquet(version_path(self._manifests, started[-1] + 1 if started else 0))
 
     def replace(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -13,6 +13,7 @@ from chronoledger.operators.merge import merge_insert_only, merge_upsert
 from chronoledger.plans import landed_runs as runs
 from chronoledger.sources.loads import read_loads
 from chronoledger.sources.publication import SETTLED, Store
+from chronoledger.streaming import landed_stream as stream
 from chronoledger.specs import ALL_SPECS, CUSTOMERS, PURCHASES
 
 FILE = "path string, table_name string, landed_at timestamp_ntz, body string"
@@ -109,6 +110,41 @@ def test_several_calls_equal_one_and_repeat_nothing(spark, given, applied, tmp_p
         runs.apply_landed_runs(late, store, raw)
 
 
+def test_a_stream_in_any_order_equals_whole_runs(spark, given, applied, tmp_path):
+    logs, files = given
+    root = str(tmp_path)
+    store, raw, feed = Store(spark, os.path.join(root, "warehouse"), 4), os.path.join(root, "raw"), os.path.join(root, "feed")
+    stream.start_states(store, logs)
+    files = random.Random(2).sample(files, len(files))
+
+    def consume(some):
+        if some:
+            spark.createDataFrame(some, FILE).coalesce(1).write.mode("append").parquet(feed)
+        source = spark.readStream.schema(FILE).parquet(feed)
+        stream.start_landed_stream(source, store, raw, os.path.join(root, "checkpoint")).awaitTermination()
+
+    consume(files[:5])
+    consume(files[5:])
+    assert rows_of(runs.current_rows(store)) == rows_of(runs.current_rows(applied[0]))
+    for name in ("state_customers", "state_purchases"):
+        assert rows_of(store.read(name)) == rows_of(applied[0].read(name))
+    entries = store.entries()
+    consume([])
+    assert store.entries() == entries
+    stream.settle(store)
+    consume([as_file("customers", 5, 0, [["C1", "new@x.test", "Ann", "basic", "29.00", "active", "", "2024-01-05 00:00:00", "UPSERT"]])])
+    assert store.read("state_customers").where("email = 'new@x.test'").count() == 1
+    assert store.read("state_customers").count() == applied[0].read("state_customers").where("customer_id != 'C1'").count() + 1
+    with pytest.raises(Exception, match="not later"):
+        consume([as_file("customers", 3, 9, [])])
+
+
+def test_changes_between_publications_count_repeats(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "a int, b string")
+    old, new = table((1, None), (1, None), (2, "x")), table((1, None), (1, None), (1, None), (3, "x"))
+    assert runs.rows_changed(old, new).first() == (3, 4, 2) and runs.rows_changed(old.limit(0), old.limit(0)).first() == (0, 0, 0)
+
+
 def test_readers_see_whole_publications_only(spark, tmp_path):
     store = Store(spark, str(tmp_path), 4)
     rows = lambda *ids: spark.createDataFrame([(i, i < 5) for i in ids], "id long, live boolean")
