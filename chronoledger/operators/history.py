@@ -38,23 +38,16 @@ def history_columns(spec: TableSpec) -> list[str]:
     return spec.column_names + [VALID_FROM, VALID_TO, SCD_ID]
 
 
-def history_from_log(log: DataFrame, spec: TableSpec, batch_col: str = BATCH) -> DataFrame:
-    """History after merging and snapshotting every batch of ``log`` in order.
-
-    One row per version: the table's typed columns as held when the version
-    opened, ``valid_from``, ``valid_to`` (NULL = open) and ``scd_id``.
-    The only per-key window runs over per-(key, batch) winners, so a key has at
-    most one row per batch there, however many raw rows it holds.
-    """
-    key, cursor = spec.key, spec.cursor
+def states_by_batch(log: DataFrame, spec: TableSpec, batch_col: str = BATCH) -> DataFrame:
+    """The state of each key after every batch that inserted or overwrote it."""
+    key = spec.key
     winners = batch_winners(log, spec, batch_col)
     by_batch = Window.partitionBy(key).orderBy(BATCH)
-    earlier = by_batch.rowsBetween(Window.unboundedPreceding, -1)
     first_row = F.row_number().over(by_batch) == 1
     # The first winner inserts the key; later winners write only as UPSERT.
     writes = winners.withColumn("_writes", first_row | (F.col(CHANGE_TYPE) == F.lit(UPSERT)))
     # Kept columns hold the first winner's values in every later state.
-    states = writes.select(
+    return writes.select(
         key,
         *[
             (F.first(c).over(by_batch) if c in spec.keep_columns else F.col(c)).alias(c)
@@ -64,6 +57,19 @@ def history_from_log(log: DataFrame, spec: TableSpec, batch_col: str = BATCH) ->
         BATCH,
         "_writes",
     ).where("_writes")
+
+
+def history_from_log(log: DataFrame, spec: TableSpec, batch_col: str = BATCH) -> DataFrame:
+    """History after merging and snapshotting every batch of ``log`` in order.
+
+    One row per version: the table's typed columns as held when the version
+    opened, ``valid_from``, ``valid_to`` (NULL = open) and ``scd_id``.
+    The only per-key window runs over per-(key, batch) winners, so a key has at
+    most one row per batch there, however many raw rows it holds.
+    """
+    key, cursor = spec.key, spec.cursor
+    states = states_by_batch(log, spec, batch_col)
+    earlier = Window.partitionBy(key).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
     prev_max = F.col("_prev_max")
     opened = states.withColumn("_prev_max", F.max(cursor).over(earlier)).where(
         F.col(cursor).isNotNull() & (prev_max.isNull() | (F.col(cursor) > prev_max))
@@ -74,6 +80,42 @@ def history_from_log(log: DataFrame, spec: TableSpec, batch_col: str = BATCH) ->
     return versions.select(*spec.column_names, VALID_FROM, VALID_TO, scd_id(key, VALID_FROM).alias(SCD_ID))
 
 
+def history_of_present(log: DataFrame, spec: TableSpec, absent: Column) -> DataFrame:
+    """History when each snapshot leaves out the keys whose state is ``absent``.
+
+    A key that leaves has its open version closed at that batch, or at the
+    version's own start if that is later.  One that returns opens a new version, at
+    its cursor or at the end of its last version, whichever is later.  Columns as in
+    :func:`history_from_log`, without ``scd_id``.
+
+    All batches are replayed at once: leaving cuts a key's states into stays, and
+    within a stay a version opens whenever the cursor passes all earlier ones and
+    the end of the stays before.
+    """
+    key = spec.key
+    earlier = lambda *by: Window.partitionBy(*by).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
+    states = states_by_batch(log, spec).withColumn("_gone", F.coalesce(absent, F.lit(False)))
+    states = states.withColumn("_stay", F.coalesce(F.count_if("_gone").over(earlier(key)), F.lit(0)))
+    cursor = F.when(~F.col("_gone"), F.col(spec.cursor))
+    stay = Window.partitionBy(key, "_stay")
+    states = states.select(
+        "*",
+        F.max(F.when(F.col("_gone"), F.col(BATCH))).over(stay).alias("_left"),
+        F.max(cursor).over(stay).alias("_latest"),
+        F.max(cursor).over(earlier(key, "_stay")).alias("_before"),
+    )
+    # A stay without any version has no end.
+    end = F.when(F.col("_gone") & F.col("_latest").isNotNull(), F.greatest(BATCH, "_latest"))
+    states = states.withColumn("_last_end", F.max(end).over(earlier(key)))
+    opened = states.where(
+        ~F.col("_gone") & F.col(spec.cursor).isNotNull()
+        & (F.col("_before").isNull() | (F.col(spec.cursor) > F.greatest("_before", "_last_end")))
+    ).withColumn(VALID_FROM, F.greatest(spec.cursor, "_last_end"))
+    following = F.lead(VALID_FROM).over(Window.partitionBy(key, "_stay").orderBy(VALID_FROM))
+    left = F.when(F.col("_left").isNotNull(), F.greatest("_left", VALID_FROM))
+    return opened.select(*spec.column_names, VALID_FROM, F.coalesce(following, left).alias(VALID_TO))
+
+
 def scd2_snapshot(
     history: DataFrame | None,
     current: DataFrame,
@@ -87,8 +129,8 @@ def scd2_snapshot(
       returning after a hard delete starts no earlier than its last ``valid_to``;
     * open version with ``valid_from < u``: close it at ``u`` and open ``[u, NULL)``;
     * equal, older or NULL cursor: nothing, even if other columns changed;
-    * open version whose key left ``current``: closed at ``run_ts`` when
-      ``invalidate_hard_deletes``.
+    * open version whose key left ``current``: closed at ``run_ts``, or at
+      its own start if that is later, when ``invalidate_hard_deletes``.
 
     Closed versions pass through unchanged.  ``history=None`` is the first run.
     """
@@ -126,7 +168,7 @@ def scd2_snapshot(
     kept_open = j.where(has_open).select(
         *old_cols,
         F.col(VALID_FROM),
-        F.when(advance, u).when(removed, ts).cast("timestamp_ntz").alias(VALID_TO),
+        F.when(advance, u).when(removed, F.greatest(ts, VALID_FROM)).cast("timestamp_ntz").alias(VALID_TO),
         F.col(SCD_ID),
     )
     new_from = F.when(advance, u).otherwise(F.coalesce(reopen_from, u))
@@ -146,7 +188,7 @@ def close_removed_versions(history: DataFrame, current: DataFrame, spec: TableSp
     j = history.join(present, key, "left")
     gone = F.col(VALID_TO).isNull() & F.col("_present").isNull()
     return j.select(
-        *[F.when(gone, ts).otherwise(F.col(VALID_TO)).alias(c) if c == VALID_TO else F.col(c) for c in history.columns]
+        *[F.when(gone, F.greatest(ts, VALID_FROM)).otherwise(F.col(VALID_TO)).alias(c) if c == VALID_TO else F.col(c) for c in history.columns]
     )
 
 

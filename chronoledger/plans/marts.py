@@ -135,6 +135,11 @@ def fct_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def outstanding_revenue(status, amount):
+    """What is still owed on an invoice."""
+    return F.when(status.isin(*OUTSTANDING_STATUSES), amount).otherwise(0).cast("decimal(10,2)")
+
+
 def fct_billing_invoices(invoices: DataFrame, customers: DataFrame, current_only: bool = True) -> DataFrame:
     """Invoices with collected and outstanding revenue.
 
@@ -154,7 +159,6 @@ def fct_billing_invoices(invoices: DataFrame, customers: DataFrame, current_only
         .when(status == F.lit(PAID), amount)
         .otherwise(zero)
     )
-    outstanding = F.when(status.isin(*OUTSTANDING_STATUSES), amount).otherwise(zero)
     return j.select(
         "f.invoice_id",
         "f.customer_id",
@@ -169,7 +173,7 @@ def fct_billing_invoices(invoices: DataFrame, customers: DataFrame, current_only
         "f.is_paid",
         "f.days_to_pay",
         collected.cast("decimal(10,2)").alias("collected_revenue"),
-        outstanding.cast("decimal(10,2)").alias("outstanding_revenue"),
+        outstanding_revenue(status, amount).alias("outstanding_revenue"),
     )
 
 

@@ -9,10 +9,14 @@ DataFrame.  States, histories and marts are also published under lasting names
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chronoledger.functions.expressions import normalize_text
 from chronoledger.operators.history import close_removed_versions as close_removed
-from chronoledger.plans import reports
+from chronoledger.operators.history import history_of_present
+from chronoledger.plans import account_reports, reports
+from chronoledger.plans.staging import ticket_columns
 from chronoledger.plans.warehouse import Warehouse
 from chronoledger.sources.workspace import published
 from chronoledger.specs import CUSTOMERS, USAGE_EVENTS
@@ -82,9 +86,18 @@ def snapshot_support_tickets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def close_removed_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Customer history with the open version of every key absent from current state closed at ``run_ts``."""
+    """Customer history once cancelled customers have been removed from the current state: their open versions end at ``run_ts``."""
     wh = _wh(spark, root)
-    return close_removed(wh.customers_history, wh.customers_state, CUSTOMERS, wh.run_ts)
+    return close_removed(wh.customers_history, wh.customers_state.where(~F.coalesce(_cancelled(), F.lit(False))), CUSTOMERS, wh.run_ts)
+
+
+def _cancelled() -> Column:
+    return normalize_text("status", "lower") == account_reports.CANCELLED
+
+
+def snapshot_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """History of the customers who have not cancelled: leaving closes a version, returning opens one."""
+    return published(history_of_present(_wh(spark, root).raw(CUSTOMERS), CUSTOMERS, _cancelled()), root, "history_active_customers")
 
 
 # -- staging -----------------------------------------------------------------
@@ -271,3 +284,37 @@ def history_at(spark: SparkSession, root: str) -> DataFrame:
 def churned_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Customers who cancelled, by month."""
     return reports.churned_customers_by_month(_wh(spark, root).dim_customer)
+
+
+# -- accounts over time --------------------------------------------------------
+def recurring_revenue_movements(spark: SparkSession, root: str) -> DataFrame:
+    """New, expanded, contracted and churned monthly revenue."""
+    wh = _wh(spark, root)
+    return account_reports.recurring_revenue_movements(wh.dim_customer, wh.as_of)
+
+
+def plan_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many stays on each plan last."""
+    wh = _wh(spark, root)
+    return account_reports.plan_retention(wh.dim_customer, wh.as_of)
+
+
+def customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """One overview for each current customer."""
+    wh = _wh(spark, root)
+    return account_reports.customer_accounts(
+        wh.dim_customer, wh.stg_purchases, wh.stg_subscriptions, wh.stg_billing_invoices, wh.stg_payment_methods, wh.stg_usage_events, wh.stg_support_tickets
+    )
+
+
+def billing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Months billed differently from what was subscribed."""
+    wh = _wh(spark, root)
+    return account_reports.billing_reconciliation(wh.stg_subscriptions, wh.stg_billing_invoices, wh.as_of)
+
+
+def ticket_resolution_times(spark: SparkSession, root: str) -> DataFrame:
+    """Hours until tickets are resolved for good."""
+    wh = _wh(spark, root)
+    cleaned, derived = ticket_columns(wh.as_of)
+    return account_reports.ticket_resolution_times(wh.support_tickets_history.select(*cleaned, "valid_from", "valid_to", *derived))

@@ -363,7 +363,9 @@ FROM d a JOIN d b ON a.customer_id = b.customer_id AND a.customer_sk <> b.custom
   AND a.valid_from < coalesce(b.valid_to, TIMESTAMP '9999-12-31 00:00:00')
   AND b.valid_from < coalesce(a.valid_to, TIMESTAMP '9999-12-31 00:00:00')"""
 
-CLOSE_REMOVED_VERSIONS_SQL = SNAPSHOT_CUSTOMERS_SQL
+CLOSE_REMOVED_VERSIONS_SQL = f"""WITH gone AS (SELECT customer_id AS id FROM ({MERGE_CUSTOMERS_SQL}) WHERE lower({_trim('status')}) = 'cancelled')
+SELECT * REPLACE (CASE WHEN valid_to IS NULL AND customer_id IN (SELECT id FROM gone) THEN greatest({RUN_TS}, valid_from) ELSE valid_to END AS valid_to)
+FROM ({SNAPSHOT_CUSTOMERS_SQL})"""
 
 
 def _models_cte() -> str:
@@ -509,3 +511,63 @@ CHURNED_CUSTOMERS_BY_MONTH_SQL = f"""WITH s AS (
   FROM ({DIM_CUSTOMER_SQL}) WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from))
 SELECT date_trunc('month', valid_from)::DATE AS month, count(DISTINCT customer_id) AS n
 FROM s WHERE rn > 1 AND status = 'cancelled' AND old_status IS DISTINCT FROM 'cancelled' GROUP BY 1"""
+
+RECURRING_REVENUE_MOVEMENTS_SQL = f"""WITH r AS (
+  SELECT customer_id, valid_from, coalesce(valid_to, TIMESTAMP '9999-12-31') AS valid_to,
+    CASE WHEN coalesce(status, '') <> 'cancelled' AND plan_price > 0 THEN plan_price ELSE 0 END AS revenue
+  FROM ({DIM_CUSTOMER_SQL})),
+months AS (SELECT CAST(unnest(generate_series((SELECT date_trunc('month', min(valid_from)) FROM r), {AS_OF} - INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS month),
+held AS (SELECT month, customer_id, revenue FROM months JOIN r
+  ON valid_from <= month + INTERVAL 1 MONTH - INTERVAL 1 SECOND AND month + INTERVAL 1 MONTH - INTERVAL 1 SECOND < valid_to),
+pairs AS (SELECT m.month, c.customer_id, coalesce(a.revenue, 0) AS old, coalesce(b.revenue, 0) AS new
+  FROM months m CROSS JOIN (SELECT DISTINCT customer_id FROM r) c
+  LEFT JOIN held a ON a.customer_id = c.customer_id AND a.month = m.month - INTERVAL 1 MONTH
+  LEFT JOIN held b ON b.customer_id = c.customer_id AND b.month = m.month)
+SELECT month, CAST(sum(old) AS DECIMAL(20,2)) AS opening,
+  CAST(coalesce(sum(new - old) FILTER (old = 0), 0) AS DECIMAL(20,2)) AS new_revenue,
+  CAST(coalesce(sum(new - old) FILTER (old > 0 AND new > old), 0) AS DECIMAL(20,2)) AS expansion,
+  CAST(coalesce(sum(old - new) FILTER (new > 0 AND new < old), 0) AS DECIMAL(20,2)) AS contraction,
+  CAST(coalesce(sum(old - new) FILTER (new = 0), 0) AS DECIMAL(20,2)) AS churned, CAST(sum(new) AS DECIMAL(20,2)) AS closing
+FROM pairs GROUP BY month HAVING count_if(old <> new) > 0"""
+
+PLAN_RETENTION_SQL = f"""WITH v AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY valid_from) AS n FROM ({DIM_CUSTOMER_SQL})),
+alive AS (SELECT * FROM v WHERE status IS DISTINCT FROM 'cancelled'),
+starts AS (SELECT * FROM alive a WHERE NOT EXISTS (
+  SELECT 1 FROM alive b WHERE b.customer_id = a.customer_id AND b.n = a.n - 1 AND b.plan IS NOT DISTINCT FROM a.plan)),
+stays AS (SELECT s.plan, CAST(s.valid_from AS DATE) AS start_day, (
+    SELECT CAST(max(coalesce(e.valid_to, TIMESTAMP '9999-12-31')) AS DATE) FROM alive e WHERE e.customer_id = s.customer_id AND e.n >= s.n AND e.n < coalesce(
+      (SELECT min(o.n) FROM v o WHERE o.customer_id = s.customer_id AND o.n > s.n AND (o.status = 'cancelled' OR o.plan IS DISTINCT FROM s.plan)), 1000000)
+  ) AS end_day FROM starts s)
+SELECT plan, days, count(*) AS n_stays, count_if(end_day >= start_day + days) AS n_retained, count_if(end_day >= start_day + days) / count(*) AS retention
+FROM stays CROSS JOIN (SELECT CAST(unnest([30, 90, 180, 365]) AS INTEGER) AS days) WHERE start_day + days <= {AS_OF} GROUP BY plan, days"""
+
+CUSTOMER_ACCOUNTS_SQL = f"""WITH p AS (SELECT customer_id, sum(amount) AS x FROM (SELECT DISTINCT ON (purchase_id) * FROM ({STG_PURCHASES_SQL})) GROUP BY 1),
+i AS (SELECT customer_id, sum(outstanding_revenue) AS x FROM ({FCT_BILLING_INVOICES_SQL}) GROUP BY 1),
+s AS (SELECT customer_id, count(*) AS x FROM ({STG_SUBSCRIPTIONS_SQL}) WHERE status = 'active' GROUP BY 1),
+m AS (SELECT DISTINCT customer_id FROM ({STG_PAYMENT_METHODS_SQL}) WHERE is_default_method AND is_valid),
+e AS (SELECT customer_id, sum(quantity) FILTER (event_category = 'count') AS x, max(recorded_at) AS y
+  FROM (SELECT DISTINCT ON (event_id) * FROM ({STG_USAGE_EVENTS_SQL})) GROUP BY 1),
+t AS (SELECT customer_id, count(*) AS x FROM ({STG_SUPPORT_TICKETS_SQL}) WHERE NOT is_resolved GROUP BY 1)
+SELECT d.customer_id, full_name, plan, status, CAST(coalesce(p.x, 0) AS DECIMAL(20,2)) AS purchase_total,
+  CAST(coalesce(i.x, 0) AS DECIMAL(20,2)) AS outstanding, coalesce(s.x, 0) AS active_subscriptions, m.customer_id IS NOT NULL AS has_valid_default,
+  CAST(coalesce(e.x, 0) AS DECIMAL(22,2)) AS api_calls, e.y AS last_event_at, coalesce(t.x, 0) AS open_tickets
+FROM ({DIM_CUSTOMER_SQL}) d LEFT JOIN p USING (customer_id) LEFT JOIN i USING (customer_id) LEFT JOIN s USING (customer_id)
+  LEFT JOIN m USING (customer_id) LEFT JOIN e USING (customer_id) LEFT JOIN t USING (customer_id) WHERE valid_to IS NULL"""
+
+BILLING_RECONCILIATION_SQL = f"""WITH months AS (SELECT CAST(unnest(generate_series(DATE '1990-01-01', {AS_OF} - INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS month),
+s AS (SELECT customer_id, month, count(*) AS n, coalesce(sum(plan_price), 0) AS x FROM ({STG_SUBSCRIPTIONS_SQL}) JOIN months
+  ON start_date <= month AND month < coalesce(end_date, DATE '9999-12-31') WHERE customer_id IS NOT NULL GROUP BY ALL),
+i AS (SELECT customer_id, CAST(date_trunc('month', due_date) AS DATE) AS month, count(*) AS n, coalesce(sum(amount), 0) AS x
+  FROM ({STG_BILLING_INVOICES_SQL}) WHERE customer_id IS NOT NULL AND date_trunc('month', due_date) < {AS_OF} GROUP BY ALL)
+SELECT customer_id, month, coalesce(s.n, 0) AS n_subscriptions, CAST(coalesce(s.x, 0) AS DECIMAL(20,2)) AS subscribed,
+  coalesce(i.n, 0) AS n_invoices, CAST(coalesce(i.x, 0) AS DECIMAL(20,2)) AS invoiced,
+  CAST(coalesce(i.x, 0) - coalesce(s.x, 0) AS DECIMAL(21,2)) AS difference
+FROM s FULL JOIN i USING (customer_id, month) WHERE coalesce(s.x, 0) <> coalesce(i.x, 0)"""
+
+TICKET_RESOLUTION_TIMES_SQL = f"""WITH v AS ({DIM_SUPPORT_TICKET_SQL}),
+resolved AS (SELECT ticket_id, min(valid_from) AS since FROM v a WHERE NOT EXISTS (
+  SELECT 1 FROM v b WHERE b.ticket_id = a.ticket_id AND b.valid_from >= a.valid_from AND NOT b.is_resolved) GROUP BY 1),
+t AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, priority, date_diff('second', created_at, since) / 3600 AS hours
+  FROM v LEFT JOIN resolved USING (ticket_id) WHERE valid_to IS NULL AND created_at IS NOT NULL)
+SELECT month, priority, count(*) AS n_tickets, count(hours) AS n_resolved, quantile_disc(hours, 0.5) AS median_hours, quantile_disc(hours, 0.9) AS p90_hours
+FROM t GROUP BY month, priority"""

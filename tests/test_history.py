@@ -1,19 +1,23 @@
 """SCD2 history: the one-pass replay against snapshot-after-every-merge, and the edge rules."""
 
 import datetime as dt
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from chronoledger.operators.history import (
     close_removed_versions,
     history_from_log,
+    history_of_present,
     point_in_time_join,
     scd2_snapshot,
 )
 from chronoledger.operators.merge import merge_upsert
 from chronoledger.operators.quality import check_scd2_overlap
 from chronoledger.plans.marts import dim_customer
+from chronoledger.specs import CUSTOMERS
 from helpers import SPEC, batch_ts, customer, customer_log
 
 
@@ -149,3 +153,47 @@ def test_overlap_check_equals_brute_force(spark, ranges):
     expected = sorted(pairs, key=str)
     got = sorted((tuple(r) for r in check_scd2_overlap(dim, "customer_id", "customer_sk").collect()), key=str)
     assert got == expected
+
+
+def _replayed(rows, absent):
+    """Versions after merging and snapshotting a customer log batch by batch, one key at a time."""
+    out = []
+    for cid in {r[0] for r in rows}:
+        state, versions = None, []
+        for batch in sorted({r[9] for r in rows}):
+            changes = [r for r in rows if r[0] == cid and r[9] == batch]
+            if not changes:
+                continue
+            parsed = lambda r: None if r[7] == "unknown" else r[7]
+            winner = max(changes, key=lambda r: (parsed(r) is not None, parsed(r) or "", r[1:]))
+            if state is None or winner[8] == "UPSERT":
+                state = (winner[3], winner[5], parsed(winner))
+            cursor, opened = state[2], [v for v in versions if v[3] is None]
+            if absent(state[1]):
+                for v in opened:
+                    v[3] = max(str(batch), v[2])
+            elif cursor and not opened:
+                versions.append([state[0], state[1], max([cursor] + [v[3] for v in versions]), None])
+            elif cursor and cursor > opened[0][2]:
+                opened[0][3] = cursor
+                versions.append([state[0], state[1], cursor, None])
+        out += [(cid, *v) for v in versions]
+    return sorted(map(str, out))
+
+
+def test_leaving_and_returning_keys_equal_a_replay(spark):
+    rng = random.Random(11)
+    rows = [
+        customer(f"C{rng.randrange(40)}", rng.choice(["unknown"] + [f"2024-01-{rng.randrange(1, 13):02} 0{rng.randrange(5)}:00:00"] * 5),
+                 plan=rng.choice(["free", "basic"]), day=rng.randrange(1, 11), status=rng.choice([" Cancelled", "active", "canceled", None]),
+                 ct=rng.choice(["UPSERT", "UPSERT", "UPSERT", "OTHER"]))
+        for _ in range(260)
+    ]
+    # One row for each key and batch, so that no tie decides.
+    rows = list({(r[0], r[9]): r for r in rows}.values())
+    gone = F.lower(F.trim("status")) == "cancelled"
+    found = history_of_present(customer_log(spark, rows), CUSTOMERS, gone).collect()
+    text = lambda t: None if t is None else str(t)
+    versions = sorted(str((r.customer_id, r.plan, r.status, text(r.valid_from), text(r.valid_to))) for r in found)
+    assert versions == _replayed(rows, lambda s: s is not None and s.strip(" ").lower() == "cancelled")
+    assert len({r.customer_id for r in found}) < len(found)

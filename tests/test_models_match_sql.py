@@ -22,7 +22,8 @@ QUERY_NAMES = [
     "usage_by_customer_id", "monthly_revenue_by_plan", "customer_version_stats", "customer_directory",
     "purchase_plan_comparison", "purchase_plan_drift", "subscription_roster", "customer_history",
     "customer_plan_timeline", "invoice_ledger", "layer_row_counts", "customer_plan_changes", "history_at",
-    "churned_customers_by_month",
+    "churned_customers_by_month", "recurring_revenue_movements", "plan_retention", "customer_accounts",
+    "billing_reconciliation", "ticket_resolution_times",
 ]
 CHECK_NAMES = ["check_unique", "check_not_null", "check_accepted_values", "check_relationships", "check_scd2_overlap", "check_suite"]
 EXTRACT_NAMES = ["extract_changes", "advance_marks", "advance_marks_max_cursor"]

@@ -1,11 +1,13 @@
 """Plan shape: native expressions only, no Cartesian or nested-loop joins, pruned scans."""
 
+import operator
 import os
 
 import pytest
 
 from chronoledger.plans import checks, queries
 from chronoledger.plans.warehouse import Warehouse
+from chronoledger.specs import CUSTOMERS, USAGE_EVENTS
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -13,9 +15,19 @@ NAMES = [
     "merge_customers", "merge_customers_guarded", "merge_purchases", "merge_usage_events_dedup", "snapshot_customers",
     "dim_customer", "dim_support_ticket", "fct_purchases", "fct_billing_invoices", "fct_billing_invoices_true_pit",
     "fct_usage_events", "revenue_by_plan_at_purchase", "purchase_plan_comparison", "subscription_roster",
-    "usage_by_customer_id", "overview_counts", "customer_history",
+    "usage_by_customer_id", "overview_counts", "customer_history", "recurring_revenue_movements", "plan_retention",
+    "customer_accounts", "billing_reconciliation", "ticket_resolution_times",
 ]
 
+# Published tables are looked at before they are stored, since a stored table's plan is a mere scan.
+STORED = {name: operator.attrgetter(name) for name in NAMES if name.startswith(("dim_", "fct_"))} | {
+    "merge_customers": lambda wh: wh.customers_state,
+    "merge_customers_guarded": lambda wh: wh.state(CUSTOMERS, guard_stale=True),
+    "merge_purchases": lambda wh: wh.purchases_state,
+    "merge_usage_events_dedup": lambda wh: wh.state(USAGE_EVENTS, dedupe=True),
+    "snapshot_customers": lambda wh: wh.customers_history,
+}
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -24,9 +36,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", NAMES)
 def test_no_slow_operators(spark, data_dir, name):
     root = os.path.join(data_dir, "sf0.001")
-    # Marts are looked at before they are stored, since a stored table's plan is a mere scan.
-    stored_mart = name.startswith(("dim_", "fct_"))
-    plan = _plan(getattr(Warehouse(spark, root), name) if stored_mart else getattr(queries, name)(spark, root))
+    plan = _plan(STORED[name](Warehouse(spark, root)) if name in STORED else getattr(queries, name)(spark, root))
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plans {op}"
 
@@ -46,7 +56,7 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 
 
 def test_history_windows_are_partitioned(spark, data_dir):
-    plan = _plan(queries.snapshot_customers(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(Warehouse(spark, os.path.join(data_dir, "sf0.001")).customers_history)
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("windowspecdefinition(customer_id" in w for w in windows)
 
