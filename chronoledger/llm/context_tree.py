@@ -44,9 +44,6 @@ BLOCK_BYTES = 16_000_000
 #: Sequences whose probabilities are computed at a time.
 MODEL_STEP = 250_000
 EXCHANGE_CHARS = 24_000_000
-SCORE_SCHEMA = (
-    "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-)
 #: Hash that stands for the end of a text among the words.
 END = np.uint64(0x5EED0FE2D0C5)
 
@@ -225,19 +222,32 @@ def _merged(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return values[new], of
 
 
-def _block_sequences(rows: pa.RecordBatch, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct sequences in ascending order, their counts in training rows, their parts, and their order by part."""
+def _part_of(found: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the model that knows the context of each sequence, by its last two bytes."""
+    return (mixed(found >> np.uint64(8 * (DEPTH - 1))) % np.uint64(parts)).astype(np.int32)
+
+
+def _block_sequences(rows: pa.RecordBatch, parts: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each part of the model, a block's distinct sequences in ascending order and their counts in training rows.
+
+    Parts are put together one at a time, so that no array but those of the
+    single groups of texts is as long as the block.
+    """
     learn = rows.column(1).to_numpy(zero_copy_only=False).astype(bool)
-    runs, taught = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+    runs = []
     for first, data, offsets in text_groups(rows.column(2), 4 << 20):
         teaches = np.repeat(learn[first : first + len(offsets) - 1], np.diff(offsets))
         keys, n = np.unique(sequences(data, offsets) << np.uint64(1) | teaches, return_counts=True)
-        runs.append(keys >> np.uint64(1))
-        taught.append(np.where(keys & np.uint64(1), n, 0))
-    found, of = _merged(runs)
-    counts = np.bincount(of, weights=np.concatenate(taught), minlength=len(found))
-    part = (mixed(found >> np.uint64(8 * (DEPTH - 1))) % np.uint64(parts)).astype(np.int64)
-    return found, counts, part, np.argsort(part, kind="stable")
+        taught = np.where(keys & np.uint64(1), n, 0).astype(np.int32)
+        keys >>= np.uint64(1)
+        part = _part_of(keys, parts)
+        order = np.argsort(part, kind="stable")
+        runs.append((keys[order], taught[order], np.searchsorted(part[order], np.arange(parts + 1))))
+    for p in range(parts):
+        mine = [(keys[cuts[p] : cuts[p + 1]], taught[cuts[p] : cuts[p + 1]]) for keys, taught, cuts in runs]
+        if any(len(keys) for keys, _ in mine):
+            found, of = _merged([keys for keys, _ in mine])
+            yield p, found, np.bincount(of, weights=np.concatenate([taught for _, taught in mine]), minlength=len(found))
 
 
 def _short_contexts(blocks: DataFrame) -> ShortContexts:
@@ -266,13 +276,10 @@ def _sequence_logs(blocks: DataFrame, short, parts: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found, counts, part, order = _block_sequences(_unpack(packed.as_py()), parts)
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
-                for p in np.flatnonzero(np.diff(cuts)).tolist():
-                    mine = order[cuts[p] : cuts[p + 1]]
+                for p, found, counts in _block_sequences(_unpack(packed.as_py()), parts):
                     # Steps between neighbours are small numbers, which compress well.
-                    steps = np.diff(found[mine], prepend=np.uint64(0))
-                    packs = [pa.array([x.tobytes()], pa.binary()) for x in (steps, counts[mine].astype(np.int32))]
+                    steps = np.diff(found, prepend=np.uint64(0))
+                    packs = [pa.array([x.tobytes()], pa.binary()) for x in (steps, counts.astype(np.int32))]
                     yield pa.RecordBatch.from_arrays([pa.array([p]), pa.array([block]), *packs], names=["part", "block", "steps", "counts"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
@@ -384,8 +391,8 @@ def _word_statistics(docs: DataFrame, frequent, exchanges: int) -> DataFrame:
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """Scores of every row of ``docs``; rows for which ``held_out`` is true teach nothing.
 
-    ``score`` is log10 of the model's probability of the text's bytes, so
-    ``-score / n_bytes`` in units of log10(2) is its code length per byte.
+    ``score`` is log10 of the model's probability of the text's ``n_bytes`` bytes;
+    ``bits_per_byte`` is the code length that this comes to, null for an empty text.
     ``base_score`` is the unigram base line.  A null text counts as empty: one
     token (the end), score 0.  Rows that repeat an id are scored by themselves,
     but share the base line of all their words.  An empty table gives an empty
@@ -411,18 +418,20 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         batch = _unpack(block.column("rows")[0].as_py())
-        found, _, _, order = _block_sequences(batch, parts)
-        logs = np.empty(len(found), dtype=np.float32)
-        logs[order] = np.frombuffer(b"".join(answered.sort_by("part").column("logs").to_pylist()), dtype=np.float32)
+        known = {p: found for p, found, _ in _block_sequences(batch, parts)}
+        logs = {p: np.frombuffer(x.as_buffer(), dtype=np.float32) for p, x in zip(answered.column("part").to_pylist(), answered.column("logs"))}
         out = []
         for first, data, offsets in text_groups(batch.column(2)):
             n = len(offsets) - 1
             text = np.repeat(np.arange(n), np.diff(offsets))
-            # Looked up in ascending order, which keeps to neighbouring memory.
+            # Looked up part by part in ascending order, which keeps to neighbouring memory.
             asked = sequences(data, offsets)
-            ascending = np.argsort(asked)
+            part = _part_of(asked, parts)
+            order = np.lexsort((asked, part))
             bits = np.empty(len(asked), dtype=np.float32)
-            bits[ascending] = logs[np.searchsorted(found, asked[ascending])]
+            for mine in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
+                p = int(part[mine[0]])
+                bits[mine] = logs[p][np.searchsorted(known[p], asked[mine])]
             hashes, at = word_hashes(data, offsets, WHITE_SPACE)
             of = np.repeat(np.arange(n), np.diff(at))
             place = np.minimum(np.searchsorted(frequent.value, hashes), len(frequent.value) - 1)
@@ -433,19 +442,20 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
                 batch.column(0).slice(first, n), pa.array(~batch.column(1).slice(first, n).to_numpy(zero_copy_only=False)),
                 pa.array(np.diff(at) + 1), pa.array(np.bincount(of[common], weights=seen > 0, minlength=n).astype(np.int64) + (end > 0)),
                 pa.array(np.bincount(of[common], weights=np.log10(seen + 1), minlength=n) + np.log10(end + 1)),
-                pa.array(np.bincount(text, weights=bits, minlength=n)),
+                pa.array(np.bincount(text, weights=bits, minlength=n)), pa.array(np.diff(offsets)),
             ]
-            out.append(pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "known", "logs", "score"]))
+            out.append(pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "n_tokens", "known", "logs", "score", "n_bytes"]))
         return pa.Table.from_batches(out)
 
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score, "doc_id bigint, held_out boolean, n_tokens bigint, known bigint, logs double, score double"
+        score, "doc_id bigint, held_out boolean, n_tokens bigint, known bigint, logs double, score double, n_bytes bigint"
     )
     rare = statistics.where("kind = 'doc'").select(F.col("key").alias("doc_id"), F.col("n").alias("rare"), F.col("x").alias("rare_logs"))
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(n_train + n_distinct + 1)
     return scored.join(rare, "doc_id", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+        "n_bytes", F.when(F.col("n_bytes") > 0, -F.col("score") / (F.col("n_bytes") * math.log10(2))).alias("bits_per_byte"),
     )
 
 
