@@ -234,15 +234,19 @@ def _block_sequences(rows: pa.RecordBatch, parts: int) -> Iterator[tuple[int, np
     single groups of texts is as long as the block.
     """
     learn = rows.column(1).to_numpy(zero_copy_only=False).astype(bool)
-    runs = []
-    for first, data, offsets in text_groups(rows.column(2), 4 << 20):
-        teaches = np.repeat(learn[first : first + len(offsets) - 1], np.diff(offsets))
-        keys, n = np.unique(sequences(data, offsets) << np.uint64(1) | teaches, return_counts=True)
+
+    def run(first: int, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A group's sequences by part, their counts, and where the parts begin."""
+        keys = sequences(data, offsets) << np.uint64(1)
+        keys |= np.repeat(learn[first : first + len(offsets) - 1], np.diff(offsets))
+        keys, n = np.unique(keys, return_counts=True)
         taught = np.where(keys & np.uint64(1), n, 0).astype(np.int32)
         keys >>= np.uint64(1)
         part = _part_of(keys, parts)
         order = np.argsort(part, kind="stable")
-        runs.append((keys[order], taught[order], np.searchsorted(part[order], np.arange(parts + 1))))
+        return keys[order], taught[order], np.searchsorted(part[order], np.arange(parts + 1))
+
+    runs = [run(*group) for group in text_groups(rows.column(2), 2 << 20)]
     for p in range(parts):
         mine = [(keys[cuts[p] : cuts[p + 1]], taught[cuts[p] : cuts[p + 1]]) for keys, taught, cuts in runs]
         if any(len(keys) for keys, _ in mine):
