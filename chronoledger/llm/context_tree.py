@@ -43,7 +43,7 @@ SAMPLE_DOCS = 4_000
 BLOCK_BYTES = 16_000_000
 #: Sequences whose probabilities are computed at a time.
 MODEL_STEP = 250_000
-EXCHANGE_CHARS = 24_000_000
+EXCHANGE_CHARS = 12_000_000
 #: Hash that stands for the end of a text among the words.
 END = np.uint64(0x5EED0FE2D0C5)
 
