@@ -62,21 +62,18 @@ def permuted_pair(key: str, kind: str, a: Column, a_range: int, b: Column, b_ran
 
 
 def permuted_word(key: str, kind: str, word: Column) -> Column:
-    """The keyed permutation of all words with the same pattern of digits, small and capital letters.
-
-    Letters of a word made of hexadecimal digits stay between a and f.
-    """
+    """The keyed permutation of all words with the same pattern of digits, small and capital letters."""
     half = F.ceil(F.length(word) / 2).cast("int")
 
     # Whatever depends on the whole word is computed once, not for each letter, so long words take linear time.
-    def shifted(part: Column, by: Column, turn: Column, side: str, letters: Column) -> Column:
+    def shifted(part: Column, by: Column, turn: Column, side: str) -> Column:
         def shift(noise: Column, c: Column, i: Column) -> Column:
             n = F.conv(F.substr(F.get(noise, F.floor(i / 15).cast("int")), i % 15 * 4 + 1, F.lit(4)), 16, 10).cast("int")
             code = F.ascii(c)
             within = lambda first, size: F.char(F.lit(first) + F.pmod(code - first + n, size))
             return (
                 F.when(c.rlike("[0-9]"), within(48, F.lit(10)))
-                .when(c.rlike("[a-z]"), within(97, letters)).when(c.rlike("[A-Z]"), within(65, F.lit(26))).otherwise(c)
+                .when(c.rlike("[a-z]"), within(97, F.lit(26))).when(c.rlike("[A-Z]"), within(65, F.lit(26))).otherwise(c)
             )
 
         # One hash for every 15 letters: a known start of a long word must not tell how the rest was shifted.
@@ -87,15 +84,12 @@ def permuted_word(key: str, kind: str, word: Column) -> Column:
         each = lambda noise: F.transform(F.split(part, ""), lambda c, i: shift(noise, c, i))
         return F.array_join(_once(_once(_hash(key, kind + side, turn, by), noise), each), "")
 
-    def permuted(letters: Column) -> Column:
-        def rounds(s: Column, turn: Column) -> Column:
-            both = lambda a: F.struct(a.alias("a"), shifted(s["b"], a, turn, "b", letters).alias("b"))
-            return _once(shifted(s["a"], s["b"], turn, "a", letters), both)
-
-        start = F.struct(F.substr(word, F.lit(1), half).alias("a"), F.substr(word, half + 1).alias("b"))
-        return F.aggregate(F.array(*map(F.lit, range(2))), start, rounds, lambda s: F.concat(s["a"], s["b"]))
+    def rounds(s: Column, turn: Column) -> Column:
+        both = lambda a: F.struct(a.alias("a"), shifted(s["b"], a, turn, "b").alias("b"))
+        return _once(shifted(s["a"], s["b"], turn, "a"), both)
 
-    return _once(F.when(word.rlike("^[0-9a-f]+$"), 6).otherwise(26), permuted)
+    start = F.struct(F.substr(word, F.lit(1), half).alias("a"), F.substr(word, half + 1).alias("b"))
+    return F.aggregate(F.array(*map(F.lit, range(2))), start, rounds, lambda s: F.concat(s["a"], s["b"]))
 
 
 def luhn_sum(digits: Column) -> Column:
@@ -205,28 +199,31 @@ def pseudonym(match: Column, key: str) -> Column:
     return out.otherwise(F.struct(F.lit("other").alias("kind"), match.alias("value")))
 
 
-def pseudonymize(docs: DataFrame, key: str = DEFAULT_KEY, column: str = "text") -> DataFrame:
-    """``docs`` with the values in ``column`` replaced, and ``pii_kinds``: the kind of each replaced value, in order.
+def pseudonymize(docs: DataFrame, key: str = DEFAULT_KEY, column: str = "text", kinds: str | None = "pii_kinds") -> DataFrame:
+    """``docs`` with the values in ``column`` replaced, and ``kinds``: the kind of each replaced value, in order.
 
-    All other columns and rows stay as they are.  A null text stays null; a text
+    All other columns and rows stay as they are; a column already named ``kinds``
+    is replaced, and with None there is none.  A null text stays null; a text
     without personal data is returned unchanged, with an empty array.
     """
-    text = F.col(column)
+    text = F.col(f"_row.`{column}`")
     # Without a digit, @ or = there is nothing to find, which spares most texts the search.
-    matches = F.when(text.rlike("[0-9@=:]"), F.regexp_extract_all(text, F.lit(_ANY), 0)).otherwise(F.array().cast("array<string>"))
-    found = docs.withColumn("_matches", F.coalesce(matches, F.array().cast("array<string>")))
+    none = F.array().cast("array<string>")
+    matches = F.when(text.rlike("[0-9@=:]"), F.regexp_extract_all(text, F.lit(_ANY), 0)).otherwise(none)
+    # Rows travel as one struct, so that names in use here can't clash with theirs.
+    found = docs.select(F.struct("*").alias("_row")).select("_row", F.coalesce(matches, none).alias("_matches"))
     entries = F.transform("_matches", lambda m: F.struct(m.alias("old"), pseudonym(m, key).alias("new")))
-    found = found.withColumn("_new", F.when(F.size("_matches") > 0, entries))
+    found = found.select("_row", F.when(F.size("_matches") > 0, entries).alias("_new"))
     between = F.split(text, _ANY, -1)
     joined = F.array_join(
         F.transform(between, lambda piece, i: F.concat(piece, F.coalesce(F.get(F.col("_new"), i)["new"]["value"], F.lit("")))), ""
     )
     changed = F.filter("_new", lambda e: e["old"] != e["new"]["value"])
-    kinds = F.coalesce(F.transform(changed, lambda e: e["new"]["kind"]), F.array().cast("array<string>"))
-    return found.select(
-        *(F.when(F.col("_new").isNull(), text).otherwise(joined).alias(c) if c == column else F.col(f"`{c}`") for c in docs.columns),
-        kinds.alias("pii_kinds"),
-    )
+    out = [
+        (F.when(F.col("_new").isNull(), text).otherwise(joined) if c == column else F.col(f"_row.`{c}`")).alias(c)
+        for c in docs.columns if c != kinds
+    ]
+    return found.select(*out, *([] if kinds is None else [F.coalesce(F.transform(changed, lambda e: e["new"]["kind"]), none).alias(kinds)]))
 
 
 def document_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
