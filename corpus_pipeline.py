@@ -37,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with pseudonyms for personal data and secrets."""
-    changed = pseudonymize(docs).select(*docs.columns)
+    changed = pseudonymize(docs, kinds=None)
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 
