@@ -114,14 +114,17 @@ class CheckSuite:
         cols = [(mc.model, c) for mc in self.declared for c in mc.not_null_columns]
         return self.profiles.where(self._is(cols) & F.col("value").isNull()).select("model", "column_name", "n")
 
-    def accepted_values(self) -> DataFrame:
+    def _not_accepted(self) -> Column:
+        """Whether a profile row holds a value outside its column's list."""
         conds = [
             self._is([(mc.model, col)]) & ~F.col("value").isin(*values)
             for mc in self.declared
             for col, values in mc.accepted.items()
         ]
-        outside = reduce(lambda x, y: x | y, conds)
-        return self.profiles.where(F.col("value").isNotNull() & outside)
+        return F.col("value").isNotNull() & reduce(lambda x, y: x | y, conds)
+
+    def accepted_values(self) -> DataFrame:
+        return self.profiles.where(self._not_accepted())
 
     def relationships(self) -> DataFrame:
         cols = [(mc.model, c) for mc in self.declared for c in mc.relationships]
@@ -139,15 +142,16 @@ class CheckSuite:
         spark = next(iter(self.models.values())).sparkSession
         # The 45 declared checks: a fixed, tiny list, joined by value to the failures.
         checks = spark.createDataFrame(declared_rows, "model string, column_name string, check_name string")
-        failures = reduce(
-            DataFrame.unionByName,
-            [
-                self.unique().groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures")).withColumn("check_name", F.lit("unique")),
-                self.not_null().groupBy("model", "column_name").agg(F.sum("n").alias("failures")).withColumn("check_name", F.lit("not_null")),
-                self.accepted_values().groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures")).withColumn("check_name", F.lit("accepted_values")),
-                self.relationships().groupBy("model", "column_name").agg(F.sum("n").alias("failures")).withColumn("check_name", F.lit("relationships")),
-            ],
-        )
+        # All kinds but relationships come from one pass over the profile; the join below keeps those declared.
+        value, n = F.col("value"), F.col("n")
+        counts = {
+            "unique": F.count_if(value.isNotNull() & (n > 1)),
+            "not_null": F.sum(F.when(value.isNull(), n)),
+            "accepted_values": F.count_if(self._not_accepted()),
+        }
+        counted = self.profiles.groupBy("model", "column_name").agg(*(c.cast("bigint").alias(name) for name, c in counts.items()))
+        missing = self.relationships().groupBy("model", "column_name").agg(F.sum("n").alias("failures")).withColumn("check_name", F.lit("relationships"))
+        failures = counted.unpivot(["model", "column_name"], list(counts), "check_name", "failures").unionByName(missing)
         out = checks.join(F.broadcast(failures), ["model", "column_name", "check_name"], "left")
         fails = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
         return out.select("model", "column_name", "check_name", fails.alias("failures"), (fails == 0).alias("passed"))
