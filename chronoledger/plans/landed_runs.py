@@ -54,7 +54,7 @@ def history_name(spec: TableSpec) -> str:
     return f"history_{spec.name}"
 
 
-def _history_part(spec: TableSpec, store: Store):
+def history_part(spec: TableSpec, store: Store):
     """Open versions lie with their key, closed ones apart."""
     return F.when(F.col(VALID_TO).isNull(), part_of(spec.key, store.parts)).otherwise(SETTLED)
 
@@ -68,7 +68,7 @@ def side_by_side(tasks: list) -> list:
 def start_store(store: Store, wh: Warehouse) -> None:
     """Publish the states and histories of a warehouse as the ones to continue from; earlier ones are replaced."""
     write = lambda spec: lambda: store.write_parts(state_name(spec), wh.state(spec), part_of(spec.key, store.parts))
-    write_history = lambda spec: lambda: store.write_parts(history_name(spec), wh.history(spec), _history_part(spec, store))
+    write_history = lambda spec: lambda: store.write_parts(history_name(spec), wh.history(spec), history_part(spec, store))
     entries = side_by_side([write(s) for s in ALL_SPECS] + [write_history(s) for s in ALL_SPECS if s.history])
     store.publish(added=sum(entries, []), dropped=[LEDGER, *map(state_name, ALL_SPECS), *map(history_name, ALL_SPECS)])
 
@@ -95,8 +95,9 @@ def _apply_batch(store: Store, published: list[Entry], changes: DataFrame, spec:
     counts["n_updated"] = written - counts["n_inserted"]
     if spec.history:
         opened = held(history_name(spec))
-        snapshot = scd2_snapshot(store.read(history_name(spec), entries=opened), state, spec, run, invalidate_hard_deletes=False)
-        versions = store.write_parts(history_name(spec), snapshot, _history_part(spec, store))
+        live = state.where(spec.is_live) if spec.is_live else state
+        snapshot = scd2_snapshot(store.read(history_name(spec), entries=opened), live, spec, run, invalidate_hard_deletes=False)
+        versions = store.write_parts(history_name(spec), snapshot, history_part(spec, store))
         counts["n_versions"] = n_rows(versions) - n_rows(opened)
         replaced += versions
     return replaced, [], counts

@@ -124,6 +124,11 @@ class TableSpec:
         """Field order of a landed change file: the columns, then ``_change_type``."""
         return self.column_names + ["_change_type"]
 
+    @property
+    def is_live(self) -> str | None:
+        """Condition for the rows of current state that aren't marked as deleted; None if they never are."""
+        return "NOT _is_deleted" if any(name == "_is_deleted" for name, *_ in self.state_extras) else None
+
     @property
     def state_columns(self) -> list[str]:
         return self.column_names + ["_dw_updated_at"] + [e[0] for e in self.state_extras]
