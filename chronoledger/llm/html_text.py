@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,7 +30,8 @@ PAGE_SCHEMA = "page_id bigint, url string, text string, n_chars bigint"
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|object|svg|math|select|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|title|iframe|object|svg|annotation-xml|annotation|select|button)\b[^>]*+>"
+    r".*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?/][^>]*+>",
     re.S | re.I,
@@ -48,12 +50,14 @@ BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary searc
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget rail discussion responses replies".split()
 )
+# Of these, the ones that as an id may be the anchor of a section in the article itself.
+SECTION_TITLES = frozenset("discussion responses replies".split())
 # Words that may stand beside them, as in "site-footer", without making it the name of something else.
 NEUTRAL_NAMES = frozenset(
     "site global main primary secondary top bottom left right list item items box bar block section area container wrapper slot "
-    "form buttons links icons posts articles stories".split()
+    "form buttons links icons posts articles stories content unit reader readers".split()
 )
 NEVER_BOILERPLATE = frozenset("html body main article".split())
 
@@ -61,13 +65,14 @@ NEVER_BOILERPLATE = frozenset("html body main article".split())
 class Block:
     """A block element with the counts of everything below it."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total", "in_article")
 
     def __init__(self, tag: str, parent: Block | None, dropped: bool) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Block] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
         if parent is not None:
             parent.children.append(self)
 
@@ -83,10 +88,9 @@ def _is_boilerplate(tag: str, attributes: str, parent: Block) -> bool:
         return False
     if tag in BOILERPLATE:
         return True
-    in_article = any(b.tag in ("article", "main") for b in parent.path())
-    if tag == "header" and not in_article:
+    if tag == "header" and not parent.in_article:
         return True
-    names = BOILERPLATE_NAMES if in_article else BOILERPLATE_NAMES | {"header"}
+    names = BOILERPLATE_NAMES if parent.in_article else BOILERPLATE_NAMES | {"header"}
     for kind, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         kind, value = kind.lower(), "".join(values)
         if kind == "hidden" or kind == "role" and value.lower() in BOILERPLATE_ROLES:
@@ -95,7 +99,7 @@ def _is_boilerplate(tag: str, attributes: str, parent: Block) -> bool:
             for name in value.split():
                 # The whole name counts: "has-sidebar" or "share-price" is no sidebar and no share button.
                 parts = {x.lower() for x in NAME_PART.findall(name)} - NEUTRAL_NAMES
-                if parts and parts <= names:
+                if parts and parts <= names - (SECTION_TITLES if kind == "id" else set()):
                     return True
     return False
 
@@ -106,11 +110,20 @@ def _keep_articles(blocks: list[Block]) -> None:
     A block around the page's article is never dropped, whatever its name.  Only
     where another article stands free are those in marked blocks teasers or comments.
     """
+    # Parents come before their children.
+    hidden = set()
+    for b in blocks:
+        if b.dropped or id(b.parent) in hidden:
+            hidden.add(id(b))
     articles = [b for b in blocks if b.tag == "article"]
-    if any(not any(up.dropped for up in b.path()) for b in articles):
+    if any(id(b) not in hidden for b in articles):
         articles = []
+    around = set()
     for article in articles + [b for b in blocks if b.tag == "main"]:
         for up in article.path():
+            if id(up) in around:
+                break
+            around.add(id(up))
             up.dropped = False
     for b in blocks:
         b.dropped = b.dropped or b.parent.dropped
@@ -123,6 +136,14 @@ def read_blocks(page: str) -> tuple[Block, list[tuple[Block, str]]]:
     runs: list[tuple[Block, str]] = []
     text: list[str] = []
     in_link = False
+    is_open: Counter[str] = Counter()
+
+    def leave(last: Block) -> None:
+        """Close the blocks from the current one up to ``last``."""
+        nonlocal node
+        while node is not last.parent:
+            is_open[node.tag] -= 1
+            node = node.parent
 
     def end_run() -> None:
         if text:
@@ -139,6 +160,8 @@ def read_blocks(page: str) -> tuple[Block, list[tuple[Block, str]]]:
             node.link_chars += n
 
     at = 0
+    # Closes a tag that the page breaks off in; without any ">" ahead, looking for one from each "<" would take long.
+    page += ">"
     for m in TOKEN.finditer(page):
         if m.start() > at:
             add(page[at : m.start()])
@@ -162,10 +185,8 @@ def read_blocks(page: str) -> tuple[Block, list[tuple[Block, str]]]:
             in_link = False
             if tag in ("html", "body"):
                 continue
-            for up in node.path():
-                if up.tag == tag and up.parent is not None:
-                    node = up.parent
-                    break
+            if is_open[tag]:
+                leave(next(up for up in node.path() if up.tag == tag))
         elif tag not in ("html", "body"):
             end_run()
             in_link = False
@@ -174,16 +195,17 @@ def read_blocks(page: str) -> tuple[Block, list[tuple[Block, str]]]:
                 # An open item ends where the next one of its list or row begins.
                 for up in node.path():
                     if up.tag in closes and up.parent is not None:
-                        node = up.parent
+                        leave(up)
                         if tag != "tr" or up.tag == "tr":
                             break
                     elif up.tag not in ("p", *closes):
                         break
             elif node.tag == "p":
-                node = node.parent
+                leave(node)
+            is_open[tag] += 1
             node = Block(tag, node, _is_boilerplate(tag, m[4], node))
             blocks.append(node)
-    add(page[at:])
+    add(page[at:-1])
     end_run()
     _keep_articles(blocks)
     return root, [(holder, run) for holder, run in runs if not holder.dropped]
@@ -234,9 +256,11 @@ def main_text(page: str | None) -> str:
                 farthest = max(farthest, place[id(node)])
     chosen = way[farthest]
     chosen = next((up for up in chosen.path() if up.tag == "article"), chosen)
-    if chosen.parent is not None and not any(chosen in holder.path() for holder, _ in runs):
-        chosen = root
-    return "\n\n".join(run for holder, run in runs if any(up is chosen for up in holder.path()))
+    within = {id(chosen)}
+    for node in nodes:
+        if node.parent is not None and id(node.parent) in within:
+            within.add(id(node))
+    return "\n\n".join(run for holder, run in runs if id(holder) in within) or "\n\n".join(run for _, run in runs)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ from chronoledger.sources.tables import read_table
 SPACE = "▁"
 # A word with the mark in front; a run of marks belongs to the word behind it.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
-ENCODED_SCHEMA = "doc_id bigint, n_tokens bigint, token_ids array<int>"
+ENCODED_SCHEMA = "doc_id bigint, n_tokens bigint, token_ids array<int>, is_exact boolean"
+ENCODED_NAMES = ["doc_id", "n_tokens", "token_ids", "is_exact"]
 
 
 class _Encoded(dict):
@@ -65,11 +66,14 @@ class PieceCodec:
         sp = spm.SentencePieceProcessor(model_proto=self._model)
         self.pieces = [sp.id_to_piece(i) for i in range(sp.get_piece_size())]
         self.byte_ids = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_values = {i: b for b, i in enumerate(self.byte_ids)}
         self.unknown = sp.unk_id()
         self.has_bytes = all(sp.is_byte(i) for i in self.byte_ids)
         usable = [i for i in range(len(self.pieces)) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
-        self.special = {i for i in range(len(self.pieces)) if sp.is_control(i)}
+        # What each id stands for: a single byte, nothing, or a piece.
+        self.decoded = [b"" if sp.is_control(i) else piece.encode("utf-8") for i, piece in enumerate(self.pieces)]
+        if self.has_bytes:
+            for b, i in enumerate(self.byte_ids):
+                self.decoded[i] = bytes([b])
         scores = {i: sp.get_score(i) for i in usable}
         self.automaton = ahocorasick.Automaton()
         for i in usable:
@@ -120,13 +124,7 @@ class PieceCodec:
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that was encoded; a literal ``▁`` in it comes back as a space."""
-        parts: list[bytes] = []
-        for i in ids:
-            if i in self.byte_values and self.has_bytes:
-                parts.append(bytes([self.byte_values[i]]))
-            elif i not in self.special:
-                parts.append(self.pieces[i].encode("utf-8"))
-        text = b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ")
+        text = b"".join(map(self.decoded.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -137,9 +135,10 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, n_tokens, token_ids) of every row of ``docs``.
+    """(doc_id, n_tokens, token_ids, is_exact) of every row of ``docs``.
 
-    A null or empty text has no tokens.  Repeated rows are encoded alike; an
+    ``is_exact`` tells whether decoding the ids gives the text back; only a text with
+    a literal ``▁`` doesn't come back.  A null or empty text has no tokens.  Repeated rows are encoded alike; an
     empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceCodec(model))
@@ -149,11 +148,13 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                ids = [codec.encode(t.as_py()) for t in part.column(1)]
+                texts = part.column(1).to_pylist()
+                ids = [codec.encode(t) for t in texts]
+                exact = pa.array([codec.decode(x.tolist()) == (t or "") for x, t in zip(ids, texts)], pa.bool_())
                 sizes = np.array([len(x) for x in ids], dtype=np.int64)
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), lists], names=["doc_id", "n_tokens", "token_ids"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), lists, exact], names=ENCODED_NAMES)
 
     return docs.select("doc_id", "text").mapInArrow(encode, ENCODED_SCHEMA)
 
@@ -172,5 +173,5 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """Piece ids of every stored document."""
+    """Piece ids of every stored document, and whether they decode to its text."""
     return encode_documents(read_table(spark, root, "documents"), read_model())
