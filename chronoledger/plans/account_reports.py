@@ -116,19 +116,33 @@ def billing_reconciliation(subscriptions: DataFrame, invoices: DataFrame, as_of:
     """Months before ``as_of`` in which a customer was invoiced another amount than the subscriptions in force call for.
 
     A subscription is owed for each month on whose first day it is in force.
+
+    Only the months in which a subscription begins or ends to be owed, or an invoice
+    is due, are summed; what is owed then holds until the next of them.  A month
+    gets a row of its own only after the sums are known.
     """
     end = F.least(F.coalesce(F.col("end_date"), as_of_date(as_of)), as_of_date(as_of))
     month_from = lambda d: F.when(d == F.trunc(d, "month"), d).otherwise(F.add_months(F.trunc(d, "month"), 1))
-    # The first month owed, and the last one that began before the end.
-    first, last = month_from(F.col("start_date")), F.trunc(F.date_sub(end, 1), "month")
-    last = F.least(last, F.add_months(F.trunc(as_of_date(as_of), "month"), -1))
-    months = F.explode(F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month"))))
-    owed = subscriptions.select("customer_id", months.alias("month"), F.col("plan_price").alias("subscribed"), F.lit(None).alias("invoiced"), F.lit(1).alias("s"), F.lit(0).alias("i"))
+    # The first month owed, and the one after the last that began before the end.
+    first, until = month_from(F.col("start_date")), F.least(month_from(end), F.trunc(as_of_date(as_of), "month"))
+    change = lambda month, sign: F.struct(month.alias("month"), F.lit(sign).alias("s"), (F.col("plan_price") * sign).cast("decimal(10,2)").alias("subscribed"))
+    owed = subscriptions.where(first < until).select("customer_id", F.inline(F.array(change(first, 1), change(until, -1))))
+    owed = owed.select("*", F.lit(None).alias("invoiced"), F.lit(0).alias("i"))
     billed = invoices.where(F.add_months(_month("due_date"), 1) <= as_of_date(as_of)).select(
-        "customer_id", _month("due_date").alias("month"), F.lit(None).alias("subscribed"), F.col("amount").alias("invoiced"), F.lit(0).alias("s"), F.lit(1).alias("i"))
-    sums = owed.unionByName(billed).where(F.col("customer_id").isNotNull()).groupBy("customer_id", "month").agg(
-        F.sum("s").cast("bigint").alias("n_subscriptions"), _sum("subscribed").alias("subscribed"),
-        F.sum("i").cast("bigint").alias("n_invoices"), _sum("invoiced").alias("invoiced"))
+        "customer_id", _month("due_date").alias("month"), F.lit(0).alias("s"), F.lit(None).alias("subscribed"), F.col("amount").alias("invoiced"), F.lit(1).alias("i"))
+    changes = owed.unionByName(billed).where(F.col("customer_id").isNotNull()).groupBy("customer_id", "month").agg(
+        F.sum("s").alias("s"), _sum("subscribed").alias("subscribed"), F.sum("i").cast("bigint").alias("n_invoices"), _sum("invoiced").alias("invoiced"))
+    in_order = Window.partitionBy("customer_id").orderBy("month")
+    so_far = changes.select(
+        "customer_id", "month", F.sum("s").over(in_order).cast("bigint").alias("n_subscriptions"), F.sum("subscribed").over(in_order).cast("decimal(20,2)").alias("subscribed"),
+        "n_invoices", "invoiced", F.lead("month").over(in_order).alias("next"))
+    # Months without a change owe the same and have no invoices.
+    months = F.sequence("month", F.add_months("next", -1), F.expr("interval 1 month"))
+    lasts = (F.col("subscribed") != 0) & F.col("next").isNotNull()
+    each = so_far.withColumn("owed", F.explode(F.when(lasts, months).otherwise(F.array("month"))))
+    here = F.col("owed") == F.col("month")
+    only_here = lambda c: F.when(here, F.col(c)).otherwise(0).cast(so_far.schema[c].dataType).alias(c)
+    sums = each.select("customer_id", F.col("owed").alias("month"), "n_subscriptions", "subscribed", only_here("n_invoices"), only_here("invoiced"))
     difference = (F.col("invoiced") - F.col("subscribed")).cast("decimal(21,2)")
     return sums.where(F.col("invoiced") != F.col("subscribed")).select("*", difference.alias("difference"))
 
