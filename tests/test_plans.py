@@ -5,9 +5,11 @@ import os
 
 import pytest
 
+from chronoledger.operators.merge import batch_winners
 from chronoledger.plans import checks, queries
 from chronoledger.plans.warehouse import Warehouse
 from chronoledger.specs import CUSTOMERS, USAGE_EVENTS
+from helpers import CUSTOMER_RAW_SCHEMA
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -81,3 +83,9 @@ def test_usage_of_a_busy_customer_is_split(spark, data_dir):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_changes_are_shuffled_with_each_column_once(spark):
+    plan = _plan(batch_winners(spark.createDataFrame([], CUSTOMER_RAW_SCHEMA), CUSTOMERS))
+    [sent] = [line for line in plan.splitlines() if "struct(" in line]
+    assert sent.count("full_name#") == 1
