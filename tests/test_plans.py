@@ -8,7 +8,8 @@ import pytest
 from chronoledger.operators.merge import batch_winners
 from chronoledger.plans import checks, queries
 from chronoledger.plans.warehouse import Warehouse
-from chronoledger.specs import CUSTOMERS, USAGE_EVENTS
+from chronoledger.sources import tables
+from chronoledger.specs import ALL_SPECS, CUSTOMERS, USAGE_EVENTS
 from helpers import CUSTOMER_RAW_SCHEMA
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -89,3 +90,19 @@ def test_changes_are_shuffled_with_each_column_once(spark):
     plan = _plan(batch_winners(spark.createDataFrame([], CUSTOMER_RAW_SCHEMA), CUSTOMERS))
     [sent] = [line for line in plan.splitlines() if "struct(" in line]
     assert sent.count("full_name#") == 1
+
+
+def test_a_state_and_a_history_shuffle_their_log_once(spark, data_dir):
+    wh = Warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    for df in (wh.customers_state, wh.usage_events_state, wh.customers_history):
+        assert _plan(df).count("Exchange") == 1
+
+
+def test_more_rows_are_checked_in_more_tasks(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50)
+    n_rows = {s: Warehouse(spark, root).raw(s).count() for s in ALL_SPECS}
+    found = checks.check_unique_job(spark, root)
+    n_tasks = found.rdd.getNumPartitions()
+    assert n_tasks >= 2 * sum(n_rows.values()) / 50
+    assert Warehouse(spark, root).tasks(USAGE_EVENTS) >= n_rows[USAGE_EVENTS] / 50
