@@ -33,7 +33,7 @@ from chronoledger.plans.warehouse import Warehouse
 from chronoledger.sources.landing import LANDED_FILES, LOADED_FILES, REPORT, load_change_files
 from chronoledger.sources.loads import read_loads
 from chronoledger.sources.publication import SETTLED, Entry, Store, n_rows, part_of
-from chronoledger.sources.tables import read_table
+from chronoledger.sources.tables import read_table, tasks_for
 from chronoledger.sources.workspace import new_run_folder, store_of
 from chronoledger.specs import ALL_SPECS, MONEY, QUANTITY, SPECS_BY_NAME, TableSpec
 
@@ -216,7 +216,9 @@ def publish_checked_marts(store: Store, as_of: str) -> DataFrame:
     models = publish_marts(
         store, {s.name: store.read(state_name(s)) for s in ALL_SPECS}, {s.name: store.read(history_name(s)) for s in ALL_SPECS if s.history}, as_of
     )
-    return store.replace({CHECKS: CheckSuite(models).suite()})[CHECKS]
+    checked = {*MARTS, *map(state_name, ALL_SPECS)}
+    tasks = tasks_for(n_rows(e for e in store.entries() if e.name in checked))
+    return store.replace({CHECKS: CheckSuite(models, tasks=tasks).suite()})[CHECKS]
 
 
 def rows_changed(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import operator
 import os
+import re
 
 import pytest
 
@@ -106,3 +107,11 @@ def test_more_rows_are_checked_in_more_tasks(spark, data_dir, monkeypatch):
     n_tasks = found.rdd.getNumPartitions()
     assert n_tasks >= 2 * sum(n_rows.values()) / 50
     assert Warehouse(spark, root).tasks(USAGE_EVENTS) >= n_rows[USAGE_EVENTS] / 50
+
+
+def test_the_suite_counts_keys_in_more_tasks_too(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 50)
+    n_rows = sum(Warehouse(spark, root).raw(s).count() for s in ALL_SPECS)
+    spread = re.findall(r"hashpartitioning\(model#\d+, value#\d+, (\d+)\)", _plan(checks.check_suite_job(spark, root)))
+    assert spread and all(int(n) >= 2 * n_rows / 50 for n in spread)
