@@ -35,21 +35,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
 ENCODED_SCHEMA = "doc_id bigint, n_tokens bigint, token_ids array<int>, is_exact boolean"
 ENCODED_NAMES = ["doc_id", "n_tokens", "token_ids", "is_exact"]
-
-
-class _Encoded(dict):
-    """Encodings (32-bit ids) of words seen so far; starts anew when full."""
-
-    def __init__(self, encode_word, limit: int = 600_000) -> None:
-        self.encode_word, self.limit = encode_word, limit
-
-    def __missing__(self, word: str) -> bytes:
-        ids = array("i", self.encode_word(word)).tobytes()
-        if len(word) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = ids
-        return ids
+# Words whose encodings a codec keeps; it starts anew when full.
+KEPT_WORDS = 200_000
 
 
 class PieceCodec:
@@ -81,7 +68,7 @@ class PieceCodec:
         self.automaton.make_automaton()
         # Below every real piece (their scores are never positive), so that bytes are used only where nothing else fits.
         self.penalty = min(scores.values(), default=0.0) - 10.0
-        self._encoded = _Encoded(self.encode_word)
+        self._encoded: dict[str, bytes] = {}
 
     def encode_word(self, word: str) -> list[int]:
         """The best pieces of a marked word, in one pass over its characters."""
@@ -117,10 +104,20 @@ class PieceCodec:
             at -= length
         return out[::-1]
 
+    def _new_word(self, word: str) -> bytes:
+        """The 32-bit ids of a word, kept for the next time it occurs."""
+        ids = array("i", self.encode_word(word)).tobytes()
+        if len(word) <= 64:
+            if len(self._encoded) >= KEPT_WORDS:
+                self._encoded.clear()
+            self._encoded[word] = ids
+        return ids
+
     def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a whole text; a null or empty text has none."""
         words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else ()
-        return np.frombuffer(b"".join([self._encoded[w] for w in words]), dtype=np.int32)
+        known = self._encoded.get
+        return np.frombuffer(b"".join([known(w) or self._new_word(w) for w in words]), dtype=np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that was encoded; a literal ``▁`` in it comes back as a space."""

@@ -37,6 +37,9 @@ from chronoledger.sources.tables import read_table
 WORD = re.compile(r"[^\W\d_]+")
 PREFIX_LENGTHS = (4, 5, 6)
 BLOCK = 64
+# Words and vectors whose terms and votes an index keeps; it starts anew when full.
+KEPT_WORDS = 150_000
+KEPT_VOTES = 20_000
 SCORE_SCHEMA = (
     "doc_id bigint, held_out boolean, score double, predicted int, "
     "neighbours array<bigint>, similarities array<double>, terms array<string>"
@@ -133,10 +136,14 @@ class ExampleIndex:
             self.postings[t][block] = (at, w)
             self.block_max[t, block] = w.max()
 
+    def __getstate__(self) -> dict:
+        """The index alone: tasks need not load the words of all examples."""
+        return self.__dict__ | {"_memo": {}, "_votes": {}}
+
     def _ids(self, word: str) -> tuple[int, ...]:
         found = self._memo.get(word)
         if found is None:
-            if len(self._memo) >= 500_000:
+            if len(self._memo) >= KEPT_WORDS:
                 self._memo.clear()
             found = tuple(self.terms[f] for f in word_features(word) if f in self.terms)
             self._memo[word] = found
@@ -186,7 +193,7 @@ class ExampleIndex:
             return self.base, [], [], []
         key = (ids.tobytes(), weights.tobytes())
         if key not in self._votes:
-            if len(self._votes) >= 100_000:
+            if len(self._votes) >= KEPT_VOTES:
                 self._votes.clear()
             rows, sims = self.nearest(ids, weights)
             votes = 1 / (0.1 + np.sqrt(np.maximum(0, 2 - 2 * sims)))
